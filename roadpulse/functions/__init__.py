@@ -26,9 +26,11 @@ from roadpulse.functions.measures import (
     speed_mean,
 )
 from roadpulse.functions.messages import (
+    decoded_fields,
     decoded_reading,
     encoded_reading,
     event_time_text,
+    is_object,
     message_text,
     one_line,
     parse_document,
@@ -41,6 +43,7 @@ __all__ = [
     "OCCUPANCY_CAP",
     "OCCUPANCY_FACTOR",
     "RUSH_HOURS",
+    "decoded_fields",
     "decoded_reading",
     "encoded_reading",
     "estimated_occupancy",
@@ -50,6 +53,7 @@ __all__ = [
     "format_iso",
     "hour_of_day",
     "hour_start",
+    "is_object",
     "is_rush_hour",
     "message_text",
     "one_line",

@@ -23,7 +23,6 @@ from roadpulse.schema import (
     MISSING_ZONE,
     NOT_JSON_OBJECT,
     READING_FIELDS,
-    READING_SCHEMA,
 )
 
 STRING_FIELDS = ("sensor_id", "road_id", "road_type", "zone", "event_time")
@@ -47,15 +46,23 @@ def json_kind(doc: Column) -> Column:
     return F.schema_of_variant(doc)
 
 
-def is_object(doc: Column) -> Column:
-    """True when the document is one JSON object."""
-    return F.coalesce(json_kind(doc).startswith("OBJECT"), F.lit(False))
+def is_object(doc: Column, text: Column | None = None) -> Column:
+    """True when the document is one JSON object.
+
+    The parser stops after the first complete value, so with ``text`` given the
+    text must also end at the object's closing brace: ``{"a": 1} x`` is not one
+    object.
+    """
+    obj = json_kind(doc).startswith("OBJECT")
+    if text is not None:
+        obj = obj & text.rlike(r"\}\s*\z")
+    return F.coalesce(obj, F.lit(False))
 
 
 def member(doc: Column, key: str) -> Column:
     """The value under ``key``: SQL null when the key is missing, a ``VOID``
     variant when it holds JSON null."""
-    return F.variant_get(doc, f"$.{key}")
+    return F.variant_get(doc, f"$.{key}", "variant")
 
 
 def _is_number_kind(kind: Column) -> Column:
@@ -84,15 +91,14 @@ def typed_member(doc: Column, key: str) -> tuple[Column, Column]:
     return value, fits
 
 
-def decoded_reading(value: Column | str) -> tuple[Column, Column]:
-    """``(reading, corrupt)`` decoded from message bytes.
+def decoded_fields(doc: Column, text: Column) -> tuple[Column, Column]:
+    """``(reading, corrupt)`` from a parsed message and its text.
 
     ``reading`` is a struct of the eight declared fields, all null for values
     that are not a JSON object.  ``corrupt`` is true when the value is not
     UTF-8, not a JSON object, or some present field has the wrong kind.
     """
-    doc = parse_document(message_text(value))
-    obj = is_object(doc)
+    obj = is_object(doc, text)
     values, fits = [], []
     for field in READING_FIELDS:
         v, ok = typed_member(doc, field)
@@ -105,7 +111,13 @@ def decoded_reading(value: Column | str) -> tuple[Column, Column]:
     return F.struct(*values), corrupt
 
 
-def routing_reason(doc: Column) -> Column:
+def decoded_reading(value: Column | str) -> tuple[Column, Column]:
+    """``(reading, corrupt)`` decoded from message bytes; see :func:`decoded_fields`."""
+    text = message_text(value)
+    return decoded_fields(parse_document(text), text)
+
+
+def routing_reason(doc: Column, text: Column) -> Column:
     """Why a parsed message cannot be landed, or null when it can.
 
     The first reason that applies wins: not a JSON object; ``event_time``
@@ -115,7 +127,7 @@ def routing_reason(doc: Column) -> Column:
     et = member(doc, "event_time")
     et_text = F.when(json_kind(et) == "STRING", F.variant_get(et, "$", "string"))
     return (
-        F.when(~is_object(doc), F.lit(NOT_JSON_OBJECT))
+        F.when(~is_object(doc, text), F.lit(NOT_JSON_OBJECT))
         .when(wall_clock(et_text).isNull(), F.lit(BAD_EVENT_TIME))
         .when(member(doc, "zone").isNull(), F.lit(MISSING_ZONE))
     )
@@ -153,8 +165,3 @@ def encoded_reading(*fields: Column | str) -> Column:
     return F.to_json(
         F.struct(*[as_column(c) for c in cols]), {"ignoreNullFields": "false"}
     )
-
-
-def reading_struct_type():
-    """The declared reading schema, for decoding landed JSON lines."""
-    return READING_SCHEMA

@@ -37,12 +37,12 @@ def decode_readings(messages: DataFrame) -> DataFrame:
     ignored.  Values that are not UTF-8 or not a JSON object give all-null
     fields and ``corrupt = true``.
     """
-    reading, corrupt = RF.decoded_reading("value")
-    return messages.select(
-        *COORDINATES,
-        reading.alias("_r"),
-        corrupt.alias("corrupt"),
-    ).select(*COORDINATES, *[F.col(f"_r.{f}").alias(f) for f in READING_FIELDS], "corrupt")
+    reading, corrupt = RF.decoded_fields(F.col(_DOC), F.col(_TEXT))
+    return (
+        _parsed(messages)
+        .select(*COORDINATES, reading.alias("_r"), corrupt.alias("corrupt"))
+        .select(*COORDINATES, *[F.col(f"_r.{f}").alias(f) for f in READING_FIELDS], "corrupt")
+    )
 
 
 def with_routing_keys(messages: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def with_routing_keys(messages: DataFrame) -> DataFrame:
     """
     parsed = _parsed(messages)
     doc = F.col(_DOC)
-    obj = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
+    obj = RF.is_object(doc, F.col(_TEXT))
     return parsed.select(
         *COORDINATES,
         F.when(obj, RF.event_date(RF.event_time_text(doc))).alias("date"),
@@ -70,7 +70,7 @@ def route(messages: DataFrame) -> DataFrame:
     """
     parsed = _parsed(messages)
     doc = F.col(_DOC)
-    reason = RF.routing_reason(doc)
+    reason = RF.routing_reason(doc, F.col(_TEXT))
     return parsed.select(
         *messages.columns,
         reason.alias("reason"),
@@ -83,7 +83,7 @@ def route(messages: DataFrame) -> DataFrame:
 def split_routable(messages: DataFrame) -> DataFrame:
     """Coordinates, ``accepted`` and the first ``reason`` that applies."""
     parsed = _parsed(messages)
-    reason = RF.routing_reason(F.col(_DOC))
+    reason = RF.routing_reason(F.col(_DOC), F.col(_TEXT))
     return parsed.select(
         *COORDINATES,
         reason.isNull().alias("accepted"),
@@ -106,9 +106,9 @@ def accepted_readings(messages: DataFrame) -> DataFrame:
     """
     parsed = _parsed(messages)
     doc = F.col(_DOC)
-    reading, _ = RF.decoded_reading("value")
+    reading, _ = RF.decoded_fields(doc, F.col(_TEXT))
     return (
-        parsed.where(RF.routing_reason(doc).isNull())
+        parsed.where(RF.routing_reason(doc, F.col(_TEXT)).isNull())
         .select(*messages.columns, reading.alias("_r"))
         .select(*messages.columns, *[F.col(f"_r.{f}").alias(f) for f in READING_FIELDS])
     )
@@ -130,7 +130,7 @@ def reject_counts_by_reason(messages: DataFrame) -> DataFrame:
     parsed = _parsed(messages)
     outcomes = parsed.select(
         RF.utc_date("arrival_time").alias("arrival_date"),
-        RF.routing_reason(F.col(_DOC)).alias("reason"),
+        RF.routing_reason(F.col(_DOC), F.col(_TEXT)).alias("reason"),
     )
     # Counting per (day, reason) first leaves a handful of rows per day, so the
     # window that totals a day runs over an aggregate, not over the messages.
@@ -154,7 +154,7 @@ def event_lateness_by_day(messages: DataFrame) -> DataFrame:
     parsed = _parsed(messages)
     doc = F.col(_DOC)
     ts = RF.wall_clock(RF.event_time_text(doc))
-    accepted = parsed.where(RF.routing_reason(doc).isNull()).select(
+    accepted = parsed.where(RF.routing_reason(doc, F.col(_TEXT)).isNull()).select(
         F.to_date(ts).alias("event_date"),
         RF.utc_date("arrival_time").alias("arrival_date"),
         ((F.unix_micros("arrival_time") - RF.utc_micros(ts)) / F.lit(1_000_000.0)).alias(
