@@ -23,7 +23,7 @@ from roadpulse.functions.util import as_column
 # optional ``Z`` or ``+HH:MM``/``-HH:MM`` offset.  Group 1 is the wall clock.
 ISO_EVENT_TIME = (
     r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)"
-    r"(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?$"
+    r"(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?\z"
 )
 
 
@@ -75,10 +75,17 @@ def format_iso(ts: Column | str) -> Column:
     """Render a ``timestamp_ntz`` as ISO text the way readings write it.
 
     ``YYYY-MM-DDTHH:MM:SS`` followed by six fraction digits, or by nothing when
-    the fraction is zero.  Formatting a ``timestamp_ntz`` applies no zone.
+    the fraction is zero.  Built from the fields: ``date_format`` would pass the
+    value through the session zone and move times around daylight-saving gaps.
     """
-    full = F.date_format(as_column(ts), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-    return F.regexp_replace(full, r"\.000000$", "")
+    t = as_column(ts)
+    clock = F.format_string(
+        "%04d-%02d-%02dT%02d:%02d:%02d",
+        F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t), F.second(t),
+    )
+    micros = (F.date_part(F.lit("SECOND"), t) * 1_000_000).cast("long") % 1_000_000
+    fraction = F.when(micros != 0, F.format_string(".%06d", micros)).otherwise(F.lit(""))
+    return F.when(t.isNotNull(), F.concat(clock, fraction))
 
 
 _MICROS_PER_DAY = 86_400_000_000
