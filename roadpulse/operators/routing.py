@@ -91,10 +91,41 @@ def split_routable(messages: DataFrame) -> DataFrame:
     )
 
 
-def accepted_and_rejected(routed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split the output of :func:`route` into landed rows and quarantined rows."""
-    accepted = routed.where(F.col("reason").isNull())
-    rejected = routed.where(F.col("reason").isNotNull())
+def _emit_when(condition, *columns) -> "F.Column":
+    # One row when the condition holds, none otherwise: a flatMap, which keeps
+    # the optimizer from copying the parse into a filter below the projection.
+    return F.explode(F.when(condition, F.array(F.struct(*columns))))
+
+
+def accepted_and_rejected(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split messages into lines ready to land and quarantined messages.
+
+    ``accepted`` holds the broker coordinates, the landing ``date`` and
+    ``zone`` and the one-line ``line``; ``rejected`` holds the coordinates,
+    ``arrival_time``, ``reason`` and the raw ``value``.  Every message is in
+    exactly one of them, and each side parses a message once.
+    """
+    parsed = _parsed(messages)
+    doc, text = F.col(_DOC), F.col(_TEXT)
+    reason = RF.routing_reason(doc, text)
+    accepted = parsed.select(
+        _emit_when(
+            reason.isNull(),
+            *[F.col(c) for c in COORDINATES],
+            RF.event_date(RF.event_time_text(doc)).alias("date"),
+            RF.zone_text(doc).alias("zone"),
+            RF.one_line(text).alias("line"),
+        ).alias("_a")
+    ).select("_a.*")
+    rejected = parsed.select(
+        _emit_when(
+            reason.isNotNull(),
+            *[F.col(c) for c in COORDINATES],
+            F.col("arrival_time"),
+            reason.alias("reason"),
+            F.col("value"),
+        ).alias("_q")
+    ).select("_q.*")
     return accepted, rejected
 
 
@@ -103,14 +134,20 @@ def accepted_readings(messages: DataFrame) -> DataFrame:
 
     Keeps the broker columns of the input next to the eight fields, so streams
     and batches share one definition of what counts.
+
+    The decoded reading is emitted through a generator (Spark's flatMap): one
+    row for a routable message, none otherwise.  A plain filter on the routing
+    outcome would be pushed below the projection by the optimizer, which then
+    parses every message once for the filter and again for the fields.
     """
     parsed = _parsed(messages)
-    doc = F.col(_DOC)
-    reading, _ = RF.decoded_fields(doc, F.col(_TEXT))
-    return (
-        parsed.where(RF.routing_reason(doc, F.col(_TEXT)).isNull())
-        .select(*messages.columns, reading.alias("_r"))
-        .select(*messages.columns, *[F.col(f"_r.{f}").alias(f) for f in READING_FIELDS])
+    doc, text = F.col(_DOC), F.col(_TEXT)
+    reading, _ = RF.decoded_fields(doc, text)
+    routable = RF.routing_reason(doc, text).isNull()
+    emitted = _emit_when(routable, *[F.col(c) for c in messages.columns], reading.alias("_r"))
+    return parsed.select(emitted.alias("_m")).select(
+        *[F.col(f"_m.{c}").alias(c) for c in messages.columns],
+        *[F.col(f"_m._r.{f}").alias(f) for f in READING_FIELDS],
     )
 
 
@@ -151,17 +188,16 @@ def reject_counts_by_reason(messages: DataFrame) -> DataFrame:
 def event_lateness_by_day(messages: DataFrame) -> DataFrame:
     """Per event day: routable messages, how many arrived on a later UTC day, and
     the largest lateness in seconds (negative if all arrived early)."""
-    parsed = _parsed(messages)
-    doc = F.col(_DOC)
-    ts = RF.wall_clock(RF.event_time_text(doc))
-    accepted = parsed.where(RF.routing_reason(doc, F.col(_TEXT)).isNull()).select(
+    readings = accepted_readings(messages)
+    ts = RF.wall_clock("event_time")
+    timed = readings.select(
         F.to_date(ts).alias("event_date"),
         RF.utc_date("arrival_time").alias("arrival_date"),
         ((F.unix_micros("arrival_time") - RF.utc_micros(ts)) / F.lit(1_000_000.0)).alias(
             "lateness_seconds"
         ),
     )
-    return accepted.groupBy("event_date").agg(
+    return timed.groupBy("event_date").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count(F.when(F.col("arrival_date") > F.col("event_date"), True)).alias(
             "late_day_messages"

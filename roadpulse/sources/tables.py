@@ -32,6 +32,21 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread_over_cores(spark: SparkSession, df: DataFrame, key: list[str]) -> DataFrame:
+    """Spread a scan that has fewer splits than the session has cores.
+
+    A small table stored as one Parquet row group is read by a single task,
+    which would then parse every message alone.  Such a scan is hash-spread on
+    ``key``, a unique key, so the spread is balanced and deterministic when a
+    task is retried.  A large table, read in many splits, is left as it is and
+    pays no extra shuffle.  Filters and column pruning still reach the scan.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, *key)
+    return df
+
+
 def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``tables_dir`` with its declared schema."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(tables_dir, name))
@@ -43,8 +58,13 @@ def landed_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def traffic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records of the reading topic: partition, offset, arrival time, raw bytes."""
-    return load_table(spark, tables_dir, TRAFFIC_MESSAGES)
+    """Records of the reading topic: partition, offset, arrival time, raw bytes.
+
+    Parsing messages is the costly step of every job that reads them, so a
+    capture held in few splits is spread over the cores first.
+    """
+    records = load_table(spark, tables_dir, TRAFFIC_MESSAGES)
+    return spread_over_cores(spark, records, ["kafka_partition", "kafka_offset"])
 
 
 def road_segments(spark: SparkSession, tables_dir: str) -> DataFrame:

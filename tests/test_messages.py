@@ -78,8 +78,7 @@ def test_each_bad_message_gets_its_reason(spark):
 
 
 def test_accepted_plus_rejected_is_the_input(spark):
-    routed = RT.route(messages(spark, [v for v, _ in BAD_INPUT]))
-    accepted, rejected = RT.accepted_and_rejected(routed)
+    accepted, rejected = RT.accepted_and_rejected(messages(spark, [v for v, _ in BAD_INPUT]))
     assert accepted.count() + rejected.count() == len(BAD_INPUT)
 
 
