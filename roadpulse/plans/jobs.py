@@ -34,7 +34,8 @@ from pyspark.sql import functions as F
 from roadpulse import functions as RF
 from roadpulse.operators import means as M
 from roadpulse.operators.readings import run_time
-from roadpulse.plans.readings import REPORT_RUN_TIME
+from roadpulse.plans import readings as PR
+from roadpulse.plans.readings import READINGS_SQL, REPORT_RUN_TIME, SPEED_MEAN_SQL
 from roadpulse.schema import (
     ALL_ZONES,
     KPI_TABLE,
@@ -332,3 +333,36 @@ def write_single_json(
     return spark.read.schema(
         "avg_occupancy_rate double, processing_time timestamp, zone string"
     ).json(path)
+
+
+# --- DuckDB SQL of what the job reports above read back ------------------------------
+
+DAILY_LONG_FORM_SQL = READINGS_SQL + f"""
+, dated AS (SELECT *, CAST(event_ts AS DATE) AS event_date FROM readings)
+SELECT 'traffic_by_zone_date' AS table_name, event_date, zone AS group_id,
+       AVG(vehicle_count) AS value
+FROM dated GROUP BY event_date, zone
+UNION ALL
+SELECT 'traffic_by_route_date', event_date, road_id, {SPEED_MEAN_SQL}
+FROM dated GROUP BY event_date, road_id
+UNION ALL
+SELECT 'traffic_by_congestion_date', event_date, zone, AVG(occupancy_rate)
+FROM dated GROUP BY event_date, zone
+"""
+
+REFRESH_DAILY_TABLES_SQL = DAILY_LONG_FORM_SQL
+
+PROCESSED_SUMMARY_JOB_SQL = f"""
+SELECT 'by_zone' AS result, zone AS group_id, AVG(vehicle_count) AS value
+FROM landed_readings GROUP BY zone
+UNION ALL
+SELECT 'by_route', road_id, {SPEED_MEAN_SQL} FROM landed_readings GROUP BY road_id
+UNION ALL
+SELECT 'overall_congestion', NULL, AVG(occupancy_rate) FROM landed_readings
+"""
+
+HOURLY_KPI_JOB_SQL = PR.HOURLY_ZONE_KPIS_SQL
+REPLACE_SQL_TABLE_SQL = PR.DAILY_ZONE_VOLUME_SQL
+WRITE_PARQUET_TABLE_SQL = PR.ZONE_VOLUME_SQL
+WRITE_PARQUET_BY_DATE_SQL = PR.DAILY_ROAD_SPEED_SQL
+WRITE_SINGLE_JSON_SQL = PR.OVERALL_OCCUPANCY_SQL

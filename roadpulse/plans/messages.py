@@ -68,7 +68,7 @@ _FIELD_SQL = {
     "occupancy_rate": _INT_FIELD,
     "event_time": _STRING_FIELD,
 }
-_DECODED_COLUMNS = ",\n       ".join(
+DECODED_COLUMNS_SQL = ",\n       ".join(
     f"{sql.format(f=name)} AS {name}" for name, sql in _FIELD_SQL.items()
 )
 _FITS = " AND ".join(
@@ -85,7 +85,7 @@ def decode_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 DECODE_READINGS_SQL = MESSAGES_SQL + f"""
 SELECT kafka_partition, kafka_offset,
-       {_DECODED_COLUMNS},
+       {DECODED_COLUMNS_SQL},
        obj IS NULL OR NOT ({_FITS}) AS corrupt
 FROM messages
 """
@@ -154,7 +154,7 @@ def hourly_kpis_from_messages(spark: SparkSession, tables_dir: str) -> DataFrame
 
 HOURLY_KPIS_FROM_MESSAGES_SQL = MESSAGES_SQL + f"""
 , readings AS (
-  SELECT {_DECODED_COLUMNS}, event_ts FROM messages WHERE reason IS NULL
+  SELECT {DECODED_COLUMNS_SQL}, event_ts FROM messages WHERE reason IS NULL
 )
 SELECT zone, date_trunc('hour', event_ts) AS event_hour, COUNT(*) AS messages,
        AVG(vehicle_count) AS avg_vehicle_count,
