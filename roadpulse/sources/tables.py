@@ -36,7 +36,7 @@ def spread_over_cores(spark: SparkSession, df: DataFrame, key: list[str]) -> Dat
     """Spread a scan that has fewer splits than the session has cores.
 
     A small table stored as one Parquet row group is read by a single task,
-    which would then parse every message alone.  Such a scan is hash-spread on
+    which would then parse every row alone.  Such a scan is hash-spread on
     ``key``, a unique key, so the spread is balanced and deterministic when a
     task is retried.  A large table, read in many splits, is left as it is and
     pays no extra shuffle.  Filters and column pruning still reach the scan.
@@ -53,8 +53,13 @@ def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def landed_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw layer as a table: folder values, file name and the eight fields."""
-    return load_table(spark, tables_dir, LANDED_READINGS)
+    """The raw layer as a table: folder values, file name and the eight fields.
+
+    Parsing event times is the costly per-row step of the reports, so a table
+    held in few splits is spread over the cores first, keyed by file.
+    """
+    landed = load_table(spark, tables_dir, LANDED_READINGS)
+    return spread_over_cores(spark, landed, ["file_name"])
 
 
 def traffic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

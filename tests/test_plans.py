@@ -38,15 +38,18 @@ def test_reports_run_without_python_in_the_data_path(spark, small_tables, report
 
 def test_a_daily_mean_is_one_shuffle_with_map_side_partial_sums(spark, small_tables):
     plan = plan_of(PR.daily_zone_volume(spark, small_tables))
-    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.count("hashpartitioning(event_date") == 1
     assert plan.count("HashAggregate") == 2
     assert "partial_sum" in plan
 
 
 def test_scans_read_only_the_needed_columns(spark, small_tables):
     df = PR.daily_zone_volume(spark, small_tables)
-    scan = [line for line in df._jdf.queryExecution().executedPlan().toString().splitlines() if "FileScan" in line][0]
-    assert "ReadSchema: struct<zone:string,vehicle_count:int,event_time:string>" in scan
+    scan = [line for line in plan_of(df).splitlines() if "FileScan" in line][0]
+    read = scan.split("ReadSchema: struct<")[1].split(">")[0]
+    columns = {c.split(":")[0] for c in read.split(",")}
+    assert {"zone", "vehicle_count", "event_time"} <= columns
+    assert not columns & {"sensor_id", "road_id", "road_type", "average_speed", "occupancy_rate"}
 
 
 def test_road_lookup_broadcasts_the_checked_road_list(spark, small_tables):
