@@ -5,8 +5,9 @@ time, so a zone-hour reappears in every run with values drifting as late
 readings arrive; a retried append can also write a run's rows twice.
 
 Picking one row per key is done with ``max``/``min`` over a struct whose
-fields are the ordering, which Spark aggregates partially on the map side:
-no sort of the history and no task holding all rows of a busy key.  In struct
+fields are the ordering.  Spark aggregates that partially on the map side, so
+no task holds all rows of a busy key; struct buffers run as a sort-based
+aggregation, which spills instead of running out of memory.  In struct
 ordering a null field sorts first, so ``max`` prefers known values.
 """
 

@@ -55,8 +55,10 @@ def approx_distinct_sensors_per_zone_day(
     )
 
 
-# Rank accuracy of the quantile sketches: error at most n / 10000 positions.
-QUANTILE_ACCURACY = 10_000
+# Rank accuracy of the quantile sketches: a quantile's rank is off by at most
+# n / 1000 positions, a tenth of the 1% of n the report allows.  Higher accuracy
+# grows every group's sketch, and there is one group per road and day.
+QUANTILE_ACCURACY = 1_000
 
 
 def approx_speed_quantiles_per_road_day(
