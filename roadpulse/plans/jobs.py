@@ -125,11 +125,12 @@ class DailyTargets:
 def refresh_daily(spark: SparkSession, readings: DataFrame, targets: DailyTargets) -> bool:
     """Rebuild the three daily tables from all ``readings`` and replace them.
 
-    Returns False, touching nothing, when there are no readings.
+    Returns False, touching nothing, when there are no readings.  Emptiness is
+    judged on the settled sums, so the readings are scanned once either way.
     """
-    if readings.isEmpty():
-        return False
     sums = _settle(spark, daily_sums(readings))
+    if sums.isEmpty():
+        return False
     for name, table in daily_tables(sums).items():
         if targets.sql is not None:
             SQL.replace_table(table, targets.sql[name])
@@ -204,11 +205,11 @@ def run_hourly_kpis(
     them: replace the Parquet dataset, replace the one-file all-history
     summary, append to the SQL table.  Returns False when there are no readings.
     """
-    if readings.isEmpty():
-        return False
-    stamp = F.lit(run_time(at)).cast("timestamp")
     hourly = readings.withColumn("event_hour", RF.event_hour("event_time"))
     sums = _settle(spark, M.measure_sums(hourly, ["zone", "event_hour"]))
+    if sums.isEmpty():
+        return False
+    stamp = F.lit(run_time(at)).cast("timestamp")
     kpis = M.finish_means(sums, ["zone", "event_hour"]).withColumn("processing_time", stamp)
     overall = (
         M.roll_up(sums, [], [M.OCCUPANCY])
