@@ -17,10 +17,13 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session."""
+    """The shared checkpoint folder of the session: ``spark.checkpoint.dir``, or
+    the folder given to ``SparkContext.setCheckpointDir``."""
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not root:
         root = spark.sparkContext.getConf().get(CHECKPOINT_DIR_KEY, None)
+    if not root:
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_DIR_KEY} is not set; point it at a folder shared by "

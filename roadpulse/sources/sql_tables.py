@@ -29,10 +29,26 @@ class SqlTable:
         return SqlTable(f"{database}.{self.name.split('.')[-1]}", self.url, self.properties)
 
 
+# Most concurrent connections a write opens to a JDBC database; a result with
+# more partitions is coalesced to this many writers.
+JDBC_WRITERS = 8
+
+
+def _jdbc_properties(table: SqlTable) -> dict[str, str]:
+    props = {"numPartitions": str(JDBC_WRITERS), "batchsize": "10000"}
+    props.update(table.properties)
+    return props
+
+
 def replace_table(df: DataFrame, table: SqlTable) -> None:
-    """Replace the table's rows with ``df``; rows from before are gone."""
+    """Replace the table's rows with ``df``; rows from before are gone.
+
+    Over JDBC the table is truncated rather than dropped, so its definition,
+    indexes and grants (dashboards read it) survive the refresh.
+    """
     if table.url:
-        df.write.mode("overwrite").jdbc(table.url, table.name, properties=dict(table.properties))
+        props = {"truncate": "true", **_jdbc_properties(table)}
+        df.write.mode("overwrite").jdbc(table.url, table.name, properties=props)
     else:
         df.write.mode("overwrite").saveAsTable(table.name)
 
@@ -40,7 +56,7 @@ def replace_table(df: DataFrame, table: SqlTable) -> None:
 def append_table(df: DataFrame, table: SqlTable) -> None:
     """Append ``df`` to the table, creating it if needed; stored rows are kept."""
     if table.url:
-        df.write.mode("append").jdbc(table.url, table.name, properties=dict(table.properties))
+        df.write.mode("append").jdbc(table.url, table.name, properties=_jdbc_properties(table))
     else:
         df.write.mode("append").saveAsTable(table.name)
 
@@ -48,7 +64,7 @@ def append_table(df: DataFrame, table: SqlTable) -> None:
 def read_table(spark: SparkSession, table: SqlTable) -> DataFrame:
     """The table's current rows."""
     if table.url:
-        return spark.read.jdbc(table.url, table.name, properties=dict(table.properties))
+        return spark.read.jdbc(table.url, table.name, properties=_jdbc_properties(table))
     return spark.table(table.name)
 
 

@@ -184,3 +184,30 @@ def test_history_dedup_in_place_and_upsert(spark, scratch):
     assert len(once) == 7
     z1 = [r for r in once if r.zone == "Z1" and r.event_hour == h][0]
     assert z1.processing_time == at.replace(tzinfo=None)
+
+
+class _SessionWithout:
+    """A stand-in session that names no checkpoint folder anywhere."""
+
+    class conf:
+        @staticmethod
+        def get(key, default=None):
+            return default
+
+    class sparkContext:
+        @staticmethod
+        def getConf():
+            return {}
+
+        @staticmethod
+        def getCheckpointDir():
+            return None
+
+
+def test_jobs_refuse_a_session_without_a_shared_checkpoint_folder(spark):
+    from roadpulse import session
+
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        session.checkpoint_root(_SessionWithout())
+    first, second = session.new_work_dir(spark, "x"), session.new_work_dir(spark, "x")
+    assert first != second and first.startswith(session.checkpoint_root(spark))
