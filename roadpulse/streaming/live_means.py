@@ -5,7 +5,9 @@ per-key sums and non-null counts in Spark's state store and, after each
 micro-batch, emits the keys that changed (update mode).  Each batch's changed
 rows are written to a *changelog* folder named after the batch id; writing a
 batch again replaces its own folder, so a batch replayed after a failure never
-counts twice.  The current table is the latest changelog row per key.
+counts twice.  The current table is the latest changelog row per key; a
+periodic snapshot of it (:func:`snapshot_changelog`) keeps that read bounded
+on a stream that runs for years.
 
 Without a watermark every accepted message counts however late it is, and the
 state keeps one row per key forever (one per zone-hour, say).  With a
@@ -107,17 +109,7 @@ def start_changelog(
     return writer.start()
 
 
-def read_changelog(
-    spark: SparkSession, changelog: str, schema: StructType, keys: Sequence[str]
-) -> DataFrame:
-    """The current table: for each key, its row from the latest batch."""
-    full = StructType([*schema.fields, StructField(BATCH_ID, IntegerType())])
-    try:
-        rows = spark.read.schema(full).parquet(changelog)
-    except AnalysisException as error:
-        if "PATH_NOT_FOUND" not in str(error):
-            raise
-        rows = spark.createDataFrame([], full)
+def _latest_per_key(rows: DataFrame, schema: StructType, keys: Sequence[str]) -> DataFrame:
     values = [c for c in schema.fieldNames() if c not in keys]
     latest = F.max(F.struct(F.col(BATCH_ID), *[F.col(c) for c in values]))
     return rows.groupBy(*keys).agg(latest.alias("_latest")).select(
@@ -125,6 +117,85 @@ def read_changelog(
     )
 
 
+def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" not in str(error):
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def _with_batch(schema: StructType, column: str = BATCH_ID) -> StructType:
+    return StructType([*schema.fields, StructField(column, IntegerType())])
+
+
+SNAPSHOT_UPTO = "upto"
+
+
+def latest_snapshot(spark: SparkSession, snapshots: str) -> int | None:
+    """Highest batch id covered by a snapshot under ``snapshots``, if any."""
+    found = _read_or_empty(spark, snapshots, StructType([StructField(SNAPSHOT_UPTO, IntegerType())]))
+    return found.agg(F.max(SNAPSHOT_UPTO).alias("m")).first()["m"]
+
+
+def _current_rows(
+    spark: SparkSession, changelog: str, schema: StructType, snapshots: str | None
+) -> DataFrame:
+    rows = _read_or_empty(spark, changelog, _with_batch(schema))
+    if snapshots is None:
+        return rows
+    upto = latest_snapshot(spark, snapshots)
+    if upto is None:
+        return rows
+    snapshot = (
+        _read_or_empty(spark, snapshots, _with_batch(schema, SNAPSHOT_UPTO))
+        .where(F.col(SNAPSHOT_UPTO) == upto)
+        .withColumnRenamed(SNAPSHOT_UPTO, BATCH_ID)
+    )
+    return rows.where(F.col(BATCH_ID) > upto).unionByName(snapshot)
+
+
+def read_changelog(
+    spark: SparkSession,
+    changelog: str,
+    schema: StructType,
+    keys: Sequence[str],
+    snapshots: str | None = None,
+) -> DataFrame:
+    """The current table: for each key, its row from the latest batch.
+
+    With ``snapshots``, the newest snapshot stands in for every batch it covers,
+    and only later batch folders of the changelog are read.
+    """
+    return _latest_per_key(_current_rows(spark, changelog, schema, snapshots), schema, keys)
+
+
+def snapshot_changelog(
+    spark: SparkSession,
+    changelog: str,
+    snapshots: str,
+    schema: StructType,
+    keys: Sequence[str],
+) -> int | None:
+    """Write the current table as a snapshot covering every batch so far.
+
+    Readers given ``snapshots`` then skip the batch folders it covers, so
+    reading the current table costs one snapshot plus recent batches however
+    long the stream has run.  The stream may keep running: batches after the
+    covered one are left to readers.  The snapshot goes to its own folder
+    ``upto=<batch id>``; batch folders are left in place.  Returns the batch id
+    covered, or None before the first batch.
+    """
+    rows = _current_rows(spark, changelog, schema, snapshots)
+    upto = rows.agg(F.max(BATCH_ID).alias("m")).first()["m"]
+    if upto is None:
+        return None
+    current = _latest_per_key(rows.where(F.col(BATCH_ID) <= upto), schema, keys)
+    current.write.mode("overwrite").parquet(f"{snapshots}/{SNAPSHOT_UPTO}={upto}")
+    return upto
+
+
 def hourly_kpis(current_sums: DataFrame) -> DataFrame:
     """Zone-hour means from current sums."""
     return M.finish_means(current_sums, ["zone", "event_hour"])
