@@ -57,4 +57,11 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     # Results must not depend on ANSI-off silent overflow.
     "spark.sql.ansi.enabled": "true",
+    # Continuously updated means keep one state row per key for good; RocksDB
+    # holds that state off the JVM heap, and changelog checkpointing uploads
+    # only what a micro-batch changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
