@@ -12,7 +12,7 @@ reads that column, so the JSON text is not parsed again per field.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse import functions as RF
@@ -91,7 +91,7 @@ def split_routable(messages: DataFrame) -> DataFrame:
     )
 
 
-def _emit_when(condition, *columns) -> "F.Column":
+def _emit_when(condition: Column, *columns: Column) -> Column:
     # One row when the condition holds, none otherwise: a flatMap, which keeps
     # the optimizer from copying the parse into a filter below the projection.
     return F.explode(F.when(condition, F.array(F.struct(*columns))))
