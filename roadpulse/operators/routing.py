@@ -144,10 +144,9 @@ def accepted_readings(messages: DataFrame) -> DataFrame:
     doc, text = F.col(_DOC), F.col(_TEXT)
     reading, _ = RF.decoded_fields(doc, text)
     routable = RF.routing_reason(doc, text).isNull()
-    emitted = _emit_when(routable, *[F.col(c) for c in messages.columns], reading.alias("_r"))
-    return parsed.select(emitted.alias("_m")).select(
-        *[F.col(f"_m.{c}").alias(c) for c in messages.columns],
-        *[F.col(f"_m._r.{f}").alias(f) for f in READING_FIELDS],
+    emitted = F.explode(F.when(routable, F.array(reading)))
+    return parsed.select(*messages.columns, emitted.alias("_r")).select(
+        *messages.columns, *[F.col(f"_r.{f}").alias(f) for f in READING_FIELDS]
     )
 
 
