@@ -56,6 +56,8 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--quarantine", required=True, help="where rejected messages go")
     p.add_argument("--checkpoints", required=True, help="streaming checkpoint folder")
     p.add_argument("--trigger", default="1 minute", help="micro-batch interval")
+    p.add_argument("--max-offsets", type=int, help="most records per micro-batch")
+    p.add_argument("--min-partitions", type=int, help="least tasks per micro-batch")
 
     for name in ("refresh-daily", "hourly-kpis", "processed-summary"):
         p = jobs_parser.add_parser(name)
@@ -79,7 +81,13 @@ def main(argv: list[str] | None = None) -> int:
     spark = _session(args.job)
 
     if args.job == "ingest":
-        messages = topic.read_topic(spark, args.servers, args.topic)
+        messages = topic.read_topic(
+            spark,
+            args.servers,
+            args.topic,
+            max_offsets_per_trigger=args.max_offsets,
+            min_partitions=args.min_partitions,
+        )
         running = ingest.ingest_stream(
             messages, args.raw, args.quarantine, args.checkpoints, processing_time=args.trigger
         )
