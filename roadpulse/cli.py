@@ -9,6 +9,9 @@ Run with ``spark-submit roadpulse/cli.py <job> [options]`` or
 - ``processed-summary``: publish all-time zone, road and overall means.
 - ``refresh-days``: recompute chosen days of date-partitioned daily tables.
 - ``compact``: rewrite the raw layer into a new root with few files per folder.
+- ``live-means``: keep zone-hour, daily or all-history means current from the
+  topic, written to a changelog folder.
+- ``snapshot-means``: snapshot a changelog so reading it stays cheap.
 
 Paths may be any Hadoop file system URI.  SQL tables go to a JDBC database when
 ``--jdbc-url`` is given, else to the Spark catalog.
@@ -26,7 +29,16 @@ from pyspark.sql import SparkSession
 from roadpulse.plans import jobs
 from roadpulse.session import RECOMMENDED_CONF
 from roadpulse.sources import raw_layer, sql_tables, topic
-from roadpulse.streaming import ingest
+from roadpulse.schema import MESSAGE_SCHEMA
+from roadpulse.streaming import ingest, live_means
+
+# Continuously updated means: how to sum messages, and the key of the result.
+LIVE_SUMS = {
+    "hourly": (live_means.hourly_kpi_sums, ["zone", "event_hour"]),
+    "daily-zone": (live_means.daily_zone_sums, ["event_date", "zone"]),
+    "daily-road": (live_means.daily_road_sums, ["event_date", "road_id"]),
+    "overall": (live_means.overall_occupancy_sums, []),
+}
 
 
 def _session(app: str) -> SparkSession:
@@ -72,6 +84,20 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--out", required=True, help="root of the date-partitioned daily tables")
     p.add_argument("dates", nargs="+", help="event dates, YYYY-MM-DD")
 
+    p = jobs_parser.add_parser("live-means", help="keep means current from the topic")
+    p.add_argument("which", choices=sorted(LIVE_SUMS))
+    p.add_argument("--servers", required=True, help="Kafka bootstrap servers")
+    p.add_argument("--topic", default="traffic-events")
+    p.add_argument("--changelog", required=True, help="folder of per-batch changed rows")
+    p.add_argument("--checkpoint", required=True, help="streaming checkpoint folder")
+    p.add_argument("--trigger", default="1 minute", help="micro-batch interval")
+    p.add_argument("--lateness", help="watermark delay for hourly means, e.g. '2 hours'")
+
+    p = jobs_parser.add_parser("snapshot-means", help="snapshot a changelog of live means")
+    p.add_argument("which", choices=sorted(LIVE_SUMS))
+    p.add_argument("--changelog", required=True)
+    p.add_argument("--snapshots", required=True)
+
     p = jobs_parser.add_parser("compact")
     p.add_argument("--raw", required=True)
     p.add_argument("--target", required=True)
@@ -94,6 +120,26 @@ def main(argv: list[str] | None = None) -> int:
         running.await_termination()
         return 0
 
+    if args.job in ("live-means", "snapshot-means"):
+        sums_of, keys = LIVE_SUMS[args.which]
+        if args.job == "live-means":
+            messages = topic.read_topic(spark, args.servers, args.topic)
+            if args.lateness and args.which == "hourly":
+                sums = live_means.watermarked_hourly_kpi_sums(messages, args.lateness)
+            else:
+                sums = sums_of(messages)
+            live_means.start_changelog(
+                sums, args.changelog, args.checkpoint, processing_time=args.trigger
+            ).awaitTermination()
+        else:
+            empty = spark.createDataFrame([], MESSAGE_SCHEMA)
+            schema = sums_of(empty).schema
+            upto = live_means.snapshot_changelog(
+                spark, args.changelog, args.snapshots, schema, keys
+            )
+            print(f"snapshot covers batches up to {upto}")
+        return 0
+
     if args.job == "refresh-days":
         present = jobs.refresh_days(spark, args.raw, args.dates, args.out)
         print(f"refreshed {len(present)} of {len(set(args.dates))} days")

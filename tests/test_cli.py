@@ -37,3 +37,19 @@ def test_jobs_skip_an_empty_raw_layer(spark, scratch):
     os.makedirs(f"{scratch}/empty")
     assert cli.main(["refresh-daily", "--raw", f"{scratch}/empty", "--out", f"{scratch}/daily"]) == 0
     assert not os.path.exists(f"{scratch}/daily")
+
+
+def test_snapshot_command_covers_a_changelog(spark, scratch):
+    from golden import GOLDEN_READINGS
+    from test_streaming import publish, run_live
+
+    from roadpulse.streaming import live_means as LIVE
+
+    publish(spark, f"{scratch}/topic", GOLDEN_READINGS, 0)
+    schema = run_live(spark, scratch, LIVE.hourly_kpi_sums)
+    args = ["snapshot-means", "hourly", "--changelog", f"{scratch}/changelog", "--snapshots", f"{scratch}/snap"]
+    assert cli.main(args) == 0
+    assert LIVE.latest_snapshot(spark, f"{scratch}/snap") == 0
+    keys = ["zone", "event_hour"]
+    got = LIVE.read_changelog(spark, f"{scratch}/changelog", schema, keys, f"{scratch}/snap")
+    assert got.count() == 6
