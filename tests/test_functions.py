@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from roadpulse import functions as RF
 
-# Event times as sensors write them, and odd ones producers have sent.
+# Event times made up for the test: the layouts sensors write, and malformed ones.
 EVENT_TIMES = [
     ("2025-06-02T14:57:27.565656", dt.datetime(2025, 6, 2, 14, 57, 27, 565656)),
     ("2025-06-02T14:57:27", dt.datetime(2025, 6, 2, 14, 57, 27)),
