@@ -38,6 +38,7 @@ from roadpulse.plans import readings as PR
 from roadpulse.plans.readings import READINGS_SQL, REPORT_RUN_TIME, SPEED_MEAN_SQL
 from roadpulse.schema import (
     ALL_ZONES,
+    KPI_SCHEMA,
     KPI_TABLE,
     ROAD_SPEED_TABLE,
     ZONE_CONGESTION_TABLE,
@@ -270,11 +271,19 @@ def _catalog_database(spark: SparkSession, work: str) -> str:
     return SQL.create_catalog_database(spark, f"roadpulse_{uuid.uuid4().hex[:12]}", f"{work}/catalog")
 
 
+LONG_FORM_SCHEMA = "table_name string, event_date date, group_id string, value double"
+
+
 def refresh_daily_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the daily refresh into fresh SQL tables; return their rows, long form."""
+    """Run the daily refresh into fresh SQL tables; return their rows, long form.
+
+    Without readings the run is skipped, no table is written, and no rows come
+    back.
+    """
     work = new_work_dir(spark, "refresh_daily_tables")
     targets = DailyTargets.sql_tables(_catalog_database(spark, work))
-    refresh_daily(spark, T.landed_readings(spark, tables_dir), targets)
+    if not refresh_daily(spark, T.landed_readings(spark, tables_dir), targets):
+        return spark.createDataFrame([], LONG_FORM_SCHEMA)
     return daily_long_form({n: SQL.read_table(spark, t) for n, t in targets.sql.items()})
 
 
@@ -285,8 +294,9 @@ def hourly_kpi_job(
     work = new_work_dir(spark, "hourly_kpi_job")
     table = SQL.SqlTable(KPI_TABLE).in_database(_catalog_database(spark, work))
     targets = HourlyTargets(f"{work}/by_zone", f"{work}/overall", table)
-    run_hourly_kpis(spark, T.landed_readings(spark, tables_dir), targets, at)
-    return spark.read.parquet(targets.kpi_parquet)
+    if not run_hourly_kpis(spark, T.landed_readings(spark, tables_dir), targets, at):
+        return spark.createDataFrame([], KPI_SCHEMA)
+    return spark.read.schema(KPI_SCHEMA).parquet(targets.kpi_parquet)
 
 
 def processed_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -211,3 +211,17 @@ def test_jobs_refuse_a_session_without_a_shared_checkpoint_folder(spark):
         session.checkpoint_root(_SessionWithout())
     first, second = session.new_work_dir(spark, "x"), session.new_work_dir(spark, "x")
     assert first != second and first.startswith(session.checkpoint_root(spark))
+
+
+def test_reports_over_a_folder_without_readings(spark, scratch):
+    from roadpulse.plans import readings as PR
+    from roadpulse.schema import LANDED_SCHEMA
+
+    spark.createDataFrame([], LANDED_SCHEMA).write.parquet(f"{scratch}/landed_readings.parquet")
+    assert J.refresh_daily_tables(spark, scratch).count() == 0
+    assert J.hourly_kpi_job(spark, scratch).count() == 0
+    assert PR.daily_zone_volume(spark, scratch).count() == 0
+    one = PR.overall_congestion(spark, scratch).collect()
+    assert len(one) == 1 and one[0].avg_occupancy_rate_percent is None
+    summary = J.processed_summary_job(spark, scratch).collect()
+    assert [(r.result, r.value) for r in summary] == [("overall_congestion", None)]
