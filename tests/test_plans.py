@@ -112,3 +112,9 @@ def test_revisions_and_snapshot_break_ties_as_documented(spark):
     assert (rev.runs, rev.first_avg_vehicle_count, rev.latest_avg_vehicle_count, rev.revision) == (2, 41.0, 45.0, 4.0)
     snap = H.latest_kpi_snapshot(history).collect()
     assert len(snap) == 1 and snap[0].avg_speed_kmh == 25.5
+
+
+def test_filters_reach_the_parquet_scan(spark, small_tables):
+    df = PR.occupancy_rule_violations(spark, small_tables)
+    scan = [line for line in plan_of(df).splitlines() if "FileScan" in line][0]
+    assert "IsNotNull(vehicle_count)" in scan and "IsNotNull(occupancy_rate)" in scan
