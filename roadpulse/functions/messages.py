@@ -27,7 +27,6 @@ from roadpulse.schema import (
 
 STRING_FIELDS = ("sensor_id", "road_id", "road_type", "zone", "event_time")
 INTEGER_FIELDS = ("vehicle_count", "occupancy_rate")
-NUMBER_FIELDS = ("average_speed",)
 
 
 def message_text(value: Column | str) -> Column:
@@ -84,7 +83,7 @@ def typed_member(doc: Column, key: str) -> tuple[Column, Column]:
     elif key in INTEGER_FIELDS:
         value = F.when(kind == "BIGINT", F.try_variant_get(m, "$", "int"))
         ok = value.isNotNull()
-    else:
+    else:  # average_speed: any JSON number
         ok = _is_number_kind(kind)
         value = F.when(ok, F.try_variant_get(m, "$", "double"))
     fits = m.isNull() | (kind == "VOID") | ok
