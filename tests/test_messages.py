@@ -134,3 +134,23 @@ def test_encoded_messages_keep_nulls(spark, field):
     value = TOPIC.encode_messages(df).first().value
     doc = json.loads(bytes(value).decode())
     assert list(doc) == list(READING_FIELDS) and doc[field] is None
+
+
+def test_message_edges(spark):
+    # Made-up messages: text after the object, surrounding white space, a
+    # numeric zone, and a count beyond the int range.
+    values = [
+        b'{"zone": "Z1", "event_time": "2024-03-04T07:00:00"} trailing',
+        b'  \n{"zone": "Z1", "event_time": "2024-03-04T07:00:00"}\r\n ',
+        b'{"zone": 5, "event_time": "2024-03-04T07:00:00"}',
+        b'{"zone": "Z1", "event_time": "2024-03-04T07:00:00", "vehicle_count": 3000000000}',
+    ]
+    df = messages(spark, values)
+    reasons = [r.reason for r in RT.split_routable(df).orderBy("kafka_offset").collect()]
+    assert reasons == ["not_json_object", None, None, None]
+    keys = RT.with_routing_keys(df).orderBy("kafka_offset").collect()
+    assert keys[2].zone == "5"
+    decoded = RT.decode_readings(df).orderBy("kafka_offset").collect()
+    assert decoded[2].zone is None and decoded[2].corrupt
+    assert decoded[3].vehicle_count is None and decoded[3].corrupt
+    assert decoded[1].zone == "Z1" and not decoded[1].corrupt
