@@ -46,6 +46,9 @@ _SUMS = {
 
 READINGS = "readings"
 
+# Partial-sum columns of the speed: (sum of hundredths, count of known speeds).
+SPEED_SUMS = _SUMS[SPEED]
+
 
 def _summand(measure: str) -> Column:
     if measure == SPEED:

@@ -203,3 +203,19 @@ def event_lateness_by_day(messages: DataFrame) -> DataFrame:
         ),
         F.max("lateness_seconds").alias("max_lateness_seconds"),
     )
+
+
+def quarantine_summary(quarantine: DataFrame) -> DataFrame:
+    """Per reject reason and topic partition of the quarantined messages: how
+    many, their first and last offset, and their first and last arrival.
+
+    A reason concentrated on one partition points at one producer; the offsets
+    locate the bad records for a replay once the cause is fixed.
+    """
+    return quarantine.groupBy("reason", "kafka_partition").agg(
+        F.count(F.lit(1)).alias("rejected"),
+        F.min("kafka_offset").alias("first_offset"),
+        F.max("kafka_offset").alias("last_offset"),
+        F.min("arrival_time").alias("first_arrival"),
+        F.max("arrival_time").alias("last_arrival"),
+    )

@@ -19,6 +19,7 @@ from roadpulse.operators import means as M
 from roadpulse.operators import quality as Q
 from roadpulse.operators import readings as R
 from roadpulse.operators import roads as RD
+from roadpulse.operators import trends as TR
 from roadpulse.sources import tables as T
 
 # Run time stamped on reports when none is given, so that rerunning a report
@@ -526,3 +527,73 @@ SELECT CAST(r.event_ts AS DATE) AS event_date, l.road_type, COUNT(*) AS readings
 FROM readings r LEFT JOIN roads l ON r.road_id = l.road_id
 GROUP BY ALL
 """
+
+
+# --- trends, slow hours and silences ---------------------------------------------------
+
+
+def road_speed_day_over_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each road's daily mean speed and its change from the road's previous day."""
+    return TR.road_speed_day_over_day(_landed(spark, tables_dir))
+
+
+ROAD_SPEED_DAY_OVER_DAY_SQL = READINGS_SQL + f"""
+, daily AS (
+  SELECT road_id, CAST(event_ts AS DATE) AS event_date, COUNT(*) AS readings,
+         {SPEED_MEAN_SQL} AS avg_speed_kmh
+  FROM readings WHERE event_ts IS NOT NULL GROUP BY ALL
+)
+SELECT event_date, road_id, readings, avg_speed_kmh,
+       lag(event_date) OVER w AS previous_event_date,
+       lag(avg_speed_kmh) OVER w AS previous_avg_speed_kmh,
+       avg_speed_kmh - lag(avg_speed_kmh) OVER w AS speed_change_kmh
+FROM daily
+WINDOW w AS (PARTITION BY road_id ORDER BY event_date)
+"""
+
+
+def slow_zone_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zone-hours markedly slower than the zone's typical speed at that hour."""
+    return TR.slow_zone_hours(_landed(spark, tables_dir))
+
+
+SLOW_ZONE_HOURS_SQL = READINGS_SQL + """
+, hourly AS (
+  SELECT zone, date_trunc('hour', event_ts) AS event_hour, COUNT(*) AS readings,
+         SUM(TRY_CAST(average_speed AS DECIMAL(18,6))) AS speed_sum,
+         COUNT(TRY_CAST(average_speed AS DECIMAL(18,6))) AS speeds
+  FROM readings WHERE event_ts IS NOT NULL GROUP BY ALL
+), typical AS (
+  SELECT zone, hour(event_hour) AS hour_of_day,
+         CAST(SUM(speed_sum) AS DOUBLE) / SUM(speeds) AS typical_speed_kmh
+  FROM hourly GROUP BY ALL
+), compared AS (
+  SELECT h.zone, h.event_hour, h.readings,
+         CAST(h.speed_sum AS DOUBLE) / h.speeds AS avg_speed_kmh, t.typical_speed_kmh
+  FROM hourly h JOIN typical t
+    ON h.zone IS NOT DISTINCT FROM t.zone AND hour(h.event_hour) = t.hour_of_day
+)
+SELECT *, avg_speed_kmh / typical_speed_kmh AS speed_ratio
+FROM compared WHERE avg_speed_kmh < 0.8 * typical_speed_kmh
+"""
+
+
+def sensor_silent_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of days without readings between two reporting days of a sensor."""
+    return TR.sensor_silent_days(_landed(spark, tables_dir))
+
+
+SENSOR_SILENT_DAYS_SQL = READINGS_SQL + """
+, days AS (
+  SELECT DISTINCT sensor_id, CAST(event_ts AS DATE) AS event_date FROM readings
+  WHERE sensor_id IS NOT NULL AND event_ts IS NOT NULL
+), paired AS (
+  SELECT sensor_id,
+         lag(event_date) OVER (PARTITION BY sensor_id ORDER BY event_date) AS last_day_before,
+         event_date AS first_day_after
+  FROM days
+)
+SELECT sensor_id, last_day_before, first_day_after,
+       CAST(datediff('day', last_day_before, first_day_after) - 1 AS INTEGER) AS silent_days
+FROM paired WHERE datediff('day', last_day_before, first_day_after) > 1
+"""

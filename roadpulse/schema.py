@@ -59,6 +59,17 @@ MESSAGE_SCHEMA = StructType(
     ]
 )
 
+# A message set aside by ingest, with the reason it could not be routed.
+QUARANTINE_SCHEMA = StructType(
+    [
+        StructField("kafka_partition", IntegerType()),
+        StructField("kafka_offset", LongType()),
+        StructField("arrival_time", TimestampType()),
+        StructField("reason", StringType()),
+        StructField("value", BinaryType()),
+    ]
+)
+
 # The raw layer read back with its folder values and the file each line is in.
 LANDED_SCHEMA = StructType(
     [

@@ -33,10 +33,12 @@ def write_parquet_by_date(
 def write_single_json(df: DataFrame, path: str) -> None:
     """Replace the folder ``path`` with one JSON data file.
 
-    Meant for one-row summaries: everything is gathered into a single task, so
-    the input must be small by construction.
+    Meant for one-row summaries: the rows are gathered into a single writing
+    task, so the input must be small by construction.  ``repartition(1)``
+    rather than ``coalesce(1)`` keeps the work that produces the rows spread
+    over all tasks; only the finished rows move to the writer.
     """
-    df.coalesce(1).write.mode("overwrite").json(path)
+    df.repartition(1).write.mode("overwrite").json(path)
 
 
 def replace_in_place(spark: SparkSession, df: DataFrame, path: str, fmt: str = "parquet") -> None:
