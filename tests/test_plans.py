@@ -118,3 +118,19 @@ def test_filters_reach_the_parquet_scan(spark, small_tables):
     df = PR.occupancy_rule_violations(spark, small_tables)
     scan = [line for line in plan_of(df).splitlines() if "FileScan" in line][0]
     assert "IsNotNull(vehicle_count)" in scan and "IsNotNull(occupancy_rate)" in scan
+
+
+@pytest.mark.parametrize(
+    "report", [PR.road_speed_day_over_day, PR.slow_zone_hours, PR.sensor_silent_days]
+)
+def test_trend_windows_run_over_aggregates_after_one_scan(spark, small_tables, report):
+    plan = plan_of(report(spark, small_tables))
+    assert plan.count("FileScan parquet") == 1
+    assert not any(node in plan for node in PYTHON_NODES)
+    # The window sits above the final aggregate, never directly above the scan,
+    # and no filter on the parsed event time reaches the scan.
+    lines = plan.splitlines()
+    window = next(i for i, line in enumerate(lines) if "Window [" in line)
+    assert any("HashAggregate" in line for line in lines[window:])
+    scan = next(line for line in lines if "FileScan parquet" in line)
+    assert "regexp_extract" not in scan
