@@ -32,17 +32,31 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread_over_cores(spark: SparkSession, df: DataFrame, key: list[str]) -> DataFrame:
-    """Spread a scan that has fewer splits than the session has cores.
+# Largest scan, in splits, that is worth a shuffle to spread it over the cores:
+# at most a few gigabytes, so the shuffle is cheap next to the parsing it
+# parallelises.  A scan with more splits already keeps many cores busy.
+SPREAD_MAX_SPLITS = 64
+
+
+def spread_over_cores(
+    spark: SparkSession,
+    df: DataFrame,
+    key: list[str],
+    max_splits: int = SPREAD_MAX_SPLITS,
+) -> DataFrame:
+    """Spread a scan that has very few splits over the session's cores.
 
     A small table stored as one Parquet row group is read by a single task,
     which would then parse every row alone.  Such a scan is hash-spread on
     ``key``, a unique key, so the spread is balanced and deterministic when a
-    task is retried.  A large table, read in many splits, is left as it is and
-    pays no extra shuffle.  Filters and column pruning still reach the scan.
+    task is retried.  A scan with more than ``max_splits`` splits, or at least
+    as many splits as cores, is left as it is and pays no extra shuffle: on a
+    large cluster a mid-sized table is not reshuffled only to gain cores.
+    Filters and column pruning still reach the scan.
     """
     cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    splits = df.rdd.getNumPartitions()
+    if splits < cores and splits <= max_splits:
         return df.repartition(cores, *key)
     return df
 
