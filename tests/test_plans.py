@@ -74,6 +74,26 @@ def test_road_lookup_falls_back_to_a_shuffle_join_beyond_the_limit(spark):
         spark.conf.unset("spark.sql.adaptive.enabled")
 
 
+def test_a_few_rows_of_long_values_are_not_broadcast(spark):
+    # One road with a made-up name of 2,000 characters.
+    roads = spark.createDataFrame([("R1", "avenue", "Z1", "x" * 2000)], ROAD_SCHEMA)
+    from roadpulse.operators.joins import dimension_size, join_dimension
+
+    rows, size = dimension_size(roads)
+    assert rows == 1 and 2000 + 6 + 2 + 2 <= size <= 2000 + 10 + 100
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = join_dimension(readings(spark), roads, "road_id", max_broadcast_bytes=1000)
+        assert "BroadcastHashJoin" not in plan_of(joined)
+        within = join_dimension(readings(spark), roads, "road_id", max_broadcast_bytes=10_000)
+        assert "BroadcastHashJoin" in plan_of(within)
+        assert joined.count() == within.count() == 9
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.enabled")
+
+
 def test_lookups_refuse_a_road_list_with_conflicting_attributes(spark):
     roads = spark.createDataFrame(
         [("R1", "avenue", "Z1", "a"), ("R1", "avenue", "Z2", "b"), ("R2", "street", "Z2", "c"),
