@@ -12,6 +12,8 @@ Run with ``spark-submit roadpulse/cli.py <job> [options]`` or
 - ``live-means``: keep zone-hour, daily or all-history means current from the
   topic, written to a changelog folder.
 - ``snapshot-means``: snapshot a changelog so reading it stays cheap.
+- ``report``: run one report over the raw layer (optionally only some days)
+  and write it as Parquet.
 
 Paths may be any Hadoop file system URI.  SQL tables go to a JDBC database when
 ``--jdbc-url`` is given, else to the Spark catalog.
@@ -26,10 +28,11 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from roadpulse.operators import means, quality, roads, trends
 from roadpulse.plans import jobs
 from roadpulse.session import RECOMMENDED_CONF
 from roadpulse.sources import raw_layer, sql_tables, topic
-from roadpulse.schema import MESSAGE_SCHEMA
+from roadpulse.schema import MESSAGE_SCHEMA, ROAD_SCHEMA
 from roadpulse.streaming import ingest, live_means
 
 # Continuously updated means: how to sum messages, and the key of the result.
@@ -41,6 +44,39 @@ LIVE_SUMS = {
 }
 
 
+# Reports over the readings of the raw layer, by command-line name.
+READING_REPORTS = {
+    "daily-zone-volume": means.daily_zone_volume,
+    "daily-road-speed": means.daily_road_speed,
+    "daily-zone-congestion": means.daily_zone_congestion,
+    "daily-zone-kpis": means.daily_zone_kpis,
+    "daily-road-kpis": means.daily_road_kpis,
+    "zone-volume": means.zone_volume,
+    "road-speed": means.road_speed,
+    "overall-congestion": means.overall_congestion,
+    "rush-hour-zone-means": means.rush_hour_zone_means,
+    "zone-hour-of-day-profile": means.zone_hour_of_day_profile,
+    "distinct-sensors-per-zone-day": quality.distinct_sensors_per_zone_day,
+    "approx-distinct-sensors-per-zone-day": quality.approx_distinct_sensors_per_zone_day,
+    "approx-speed-quantiles-per-road-day": quality.approx_speed_quantiles_per_road_day,
+    "raw-partition-sizes": quality.raw_partition_sizes,
+    "sensor-daily-counts": quality.sensor_daily_counts,
+    "sensor-last-seen": quality.sensor_last_seen,
+    "occupancy-rule-violations": quality.occupancy_rule_violations,
+    "exact-duplicate-readings": quality.exact_duplicate_readings,
+    "road-speed-day-over-day": trends.road_speed_day_over_day,
+    "slow-zone-hours": trends.slow_zone_hours,
+    "sensor-silent-days": trends.sensor_silent_days,
+}
+
+# Reports that also read the road list.
+ROAD_REPORTS = {
+    "road-attribute-mismatches": roads.road_attribute_mismatches,
+    "readings-unknown-roads": roads.readings_unknown_roads,
+    "road-type-daily-speed": roads.road_type_daily_speed,
+}
+
+
 def _session(app: str) -> SparkSession:
     builder = SparkSession.builder.appName(f"roadpulse-{app}")
     for key, value in RECOMMENDED_CONF.items():
@@ -103,6 +139,13 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--target", required=True)
     p.add_argument("--max-lines-per-file", type=int)
 
+    p = jobs_parser.add_parser("report", help="run one report over the raw layer")
+    p.add_argument("name", choices=sorted([*READING_REPORTS, *ROAD_REPORTS, "validate-road-list"]))
+    p.add_argument("--raw", help="root of the raw layer")
+    p.add_argument("--roads", help="the road list as Parquet (road_id, road_type, zone, road_name)")
+    p.add_argument("--out", required=True, help="Parquet folder the report replaces")
+    p.add_argument("--dates", nargs="*", help="only these event-date folders, YYYY-MM-DD")
+
     args = parser.parse_args(argv)
     spark = _session(args.job)
 
@@ -149,6 +192,10 @@ def main(argv: list[str] | None = None) -> int:
         raw_layer.compact_raw(spark, args.raw, args.target, args.max_lines_per_file)
         return 0
 
+    if args.job == "report":
+        _report(spark, parser, args).write.mode("overwrite").parquet(args.out)
+        return 0
+
     readings = raw_layer.scan_raw_typed(spark, args.raw)
     url, props = _jdbc(args)
     if args.job == "refresh-daily":
@@ -174,5 +221,21 @@ def main(argv: list[str] | None = None) -> int:
     return 0
 
 
+def _report(spark: SparkSession, parser: argparse.ArgumentParser, args):
+    road_list = None
+    if args.name in ROAD_REPORTS or args.name == "validate-road-list":
+        if not args.roads:
+            parser.error(f"report {args.name} needs --roads")
+        road_list = spark.read.schema(ROAD_SCHEMA).parquet(args.roads)
+    if args.name == "validate-road-list":
+        return roads.validate_road_list(road_list)
+    if not args.raw:
+        parser.error(f"report {args.name} needs --raw")
+    readings = raw_layer.scan_landed(spark, args.raw, args.dates)
+    if args.name in ROAD_REPORTS:
+        return ROAD_REPORTS[args.name](readings, road_list)
+    return READING_REPORTS[args.name](readings)
+
+
 if __name__ == "__main__":
     sys.exit(main())

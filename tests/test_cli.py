@@ -53,3 +53,27 @@ def test_snapshot_command_covers_a_changelog(spark, scratch):
     keys = ["zone", "event_hour"]
     got = LIVE.read_changelog(spark, f"{scratch}/changelog", schema, keys, f"{scratch}/snap")
     assert got.count() == 6
+
+
+def test_reports_from_the_command_line_equal_the_operators(spark, scratch):
+    from roadpulse.operators import means as M
+    from roadpulse.operators import roads as RD
+    from roadpulse.schema import ROAD_SCHEMA
+
+    raw = f"{scratch}/raw"
+    _land(spark, raw)
+    out = f"{scratch}/report"
+    assert cli.main(["report", "daily-zone-kpis", "--raw", raw, "--out", out]) == 0
+    want = M.daily_zone_kpis(RAW.scan_landed(spark, raw))
+    got = spark.read.parquet(out)
+    assert got.columns == want.columns
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+    assert cli.main(["report", "sensor-silent-days", "--raw", raw, "--out", out, "--dates", "2024-03-05"]) == 0
+    assert spark.read.parquet(out).count() == 0
+
+    roads = f"{scratch}/roads"
+    spark.createDataFrame([("R1", "avenue", "Z1", "One")], ROAD_SCHEMA).write.parquet(roads)
+    assert cli.main(["report", "readings-unknown-roads", "--raw", raw, "--roads", roads, "--out", out]) == 0
+    unknown = RD.readings_unknown_roads(RAW.scan_landed(spark, raw), spark.read.parquet(roads))
+    assert spark.read.parquet(out).count() == unknown.count() > 0
