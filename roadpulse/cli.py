@@ -8,6 +8,8 @@ Run with ``spark-submit roadpulse/cli.py <job> [options]`` or
 - ``hourly-kpis``: publish zone-hour KPIs and the all-history summary.
 - ``processed-summary``: publish all-time zone, road and overall means.
 - ``refresh-days``: recompute chosen days of date-partitioned daily tables.
+- ``refresh-recent``: recompute the days that received readings landed since
+  a given time, e.g. the start of the previous run.
 - ``compact``: rewrite the raw layer into a new root with few files per folder.
 - ``live-means``: keep zone-hour, daily or all-history means current from the
   topic, written to a changelog folder.
@@ -120,6 +122,11 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--out", required=True, help="root of the date-partitioned daily tables")
     p.add_argument("dates", nargs="+", help="event dates, YYYY-MM-DD")
 
+    p = jobs_parser.add_parser("refresh-recent")
+    p.add_argument("--raw", required=True)
+    p.add_argument("--out", required=True, help="root of the date-partitioned daily tables")
+    p.add_argument("--since", required=True, help="landing time, ISO-8601 with offset")
+
     p = jobs_parser.add_parser("live-means", help="keep means current from the topic")
     p.add_argument("which", choices=sorted(LIVE_SUMS))
     p.add_argument("--servers", required=True, help="Kafka bootstrap servers")
@@ -188,6 +195,11 @@ def main(argv: list[str] | None = None) -> int:
         print(f"refreshed {len(present)} of {len(set(args.dates))} days")
         return 0
 
+    if args.job == "refresh-recent":
+        present = jobs.refresh_landed_since(spark, args.raw, _run_time(args.since), args.out)
+        print(f"refreshed {len(present)} days: {' '.join(present)}")
+        return 0
+
     if args.job == "compact":
         raw_layer.compact_raw(spark, args.raw, args.target, args.max_lines_per_file)
         return 0

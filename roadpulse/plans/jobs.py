@@ -169,6 +169,22 @@ def refresh_days(
     return present
 
 
+def refresh_landed_since(
+    spark: SparkSession, raw_root: str, since, parquet_root: str
+) -> list[str]:
+    """Recompute the daily tables for every event date that received readings
+    landed at or after ``since``, replacing just those date partitions.
+
+    The incremental form of :func:`refresh_daily` for a long history: an hourly
+    run reads the day folders that late or current readings touched, not all
+    days.  Returns the dates recomputed that still have rows.
+    """
+    dates = RAW.dates_landed_since(spark, raw_root, since)
+    if not dates:
+        return []
+    return refresh_days(spark, raw_root, dates, parquet_root)
+
+
 def read_daily_parquet(spark: SparkSession, parquet_root: str) -> DataFrame:
     """The date-partitioned daily datasets under ``parquet_root``, long form."""
     schemas = {

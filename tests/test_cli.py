@@ -29,6 +29,9 @@ def test_refresh_and_summary_jobs_from_the_command_line(spark, scratch):
     assert cli.main(["processed-summary", "--raw", raw, "--out", f"{scratch}/processed"]) == 0
     assert jobs.read_processed_summary(spark, f"{scratch}/processed").count() == 7
     assert cli.main(["refresh-days", "--raw", raw, "--out", f"{scratch}/daily", "2024-03-05"]) == 0
+    since = ["--since", "2000-01-01T00:00:00+00:00"]
+    assert cli.main(["refresh-recent", "--raw", raw, "--out", f"{scratch}/daily", *since]) == 0
+    assert jobs.read_daily_parquet(spark, f"{scratch}/daily").count() == 12
     assert cli.main(["compact", "--raw", raw, "--target", f"{scratch}/compact"]) == 0
     assert RAW.scan_raw_typed(spark, f"{scratch}/compact").count() == 9
 

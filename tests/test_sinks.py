@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -147,6 +148,32 @@ def test_refreshing_selected_days_leaves_other_days_alone(spark, scratch):
     assert after.where("event_date = DATE'2024-03-05'").count() == 6
 
 
+def test_refreshing_days_landed_since_a_time_reads_only_those_days(spark, scratch):
+    raw = f"{scratch}/raw"
+    land_golden(spark, raw)
+    root = f"{scratch}/daily"
+    J.refresh_daily(spark, RAW.scan_raw_typed(spark, raw), J.DailyTargets(parquet_root=root))
+    before = J.read_daily_parquet(spark, root).where("event_date = DATE'2024-03-04'").collect()
+    assert RAW.dates_landed_since(spark, raw, dt.datetime.now(dt.timezone.utc) + dt.timedelta(days=1)) == []
+    time.sleep(1.5)
+    since = dt.datetime.now(dt.timezone.utc)
+    time.sleep(0.5)
+    # A late reading of 2024-03-05 lands after the full refresh.
+    late = landed(spark).where("landed_date = '2024-03-05'").limit(1).select(
+        F.col("landed_date").alias("date"),
+        F.when(F.col("zone").isNotNull(), F.col("zone")).alias("zone"),
+        RF.encoded_reading().alias("line"),
+    )
+    RAW.land_raw(late, raw)
+    assert RAW.dates_landed_since(spark, raw, since) == ["2024-03-05"]
+    assert J.refresh_landed_since(spark, raw, since, root) == ["2024-03-05"]
+    after = J.read_daily_parquet(spark, root)
+    assert sorted(after.where("event_date = DATE'2024-03-04'").collect(), key=repr) == sorted(before, key=repr)
+    full = J.daily_long_form(J.daily_tables(J.daily_sums(RAW.scan_raw_typed(spark, raw))))
+    assert sorted(after.collect(), key=repr) == sorted(full.collect(), key=repr)
+    assert J.refresh_landed_since(spark, raw, dt.datetime.now(dt.timezone.utc) + dt.timedelta(days=1), root) == []
+
+
 def test_hourly_job_uses_one_run_time_everywhere(spark, scratch):
     db = SQL.create_catalog_database(spark, "hourly_test", f"{scratch}/catalog")
     at = dt.datetime(2024, 3, 6, 12, tzinfo=dt.timezone.utc)
