@@ -69,6 +69,8 @@ READING_REPORTS = {
     "road-speed-day-over-day": trends.road_speed_day_over_day,
     "slow-zone-hours": trends.slow_zone_hours,
     "sensor-silent-days": trends.sensor_silent_days,
+    "peak-congestion-hour": trends.peak_congestion_hour,
+    "slowest-roads-per-day": trends.slowest_roads_per_day,
 }
 
 # Reports that also read the road list.

@@ -48,6 +48,8 @@ READINGS = "readings"
 
 # Partial-sum columns of the speed: (sum of hundredths, count of known speeds).
 SPEED_SUMS = _SUMS[SPEED]
+# Partial-sum columns of the occupancy: (sum, count of known occupancies).
+OCCUPANCY_SUMS = _SUMS[OCCUPANCY]
 
 
 def _summand(measure: str) -> Column:

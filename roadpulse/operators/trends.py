@@ -120,3 +120,75 @@ def sensor_silent_days(
         "first_day_after",
         gap.alias("silent_days"),
     )
+
+
+def peak_congestion_hour(readings: DataFrame) -> DataFrame:
+    """Per zone and event day, the clock hour with the highest mean occupancy,
+    that mean, and the day's mean occupancy for comparison.
+
+    The earliest hour wins a tie.  Hours without a known occupancy are never a
+    peak; a zone-day without any has no row.  Readings whose time does not
+    parse have no day or hour and are left out.
+    """
+    hourly = M.measure_sums(
+        readings.withColumn("event_hour", RF.event_hour("event_time")),
+        ["zone", "event_hour"],
+        [M.OCCUPANCY],
+    ).withColumn("event_date", F.to_date("event_hour"))
+    total, known = M.OCCUPANCY_SUMS
+    same_day = Window.partitionBy("zone", "event_date")
+    ranked = Window.partitionBy("zone", "event_date").orderBy(
+        F.col("avg_occupancy_rate").desc_nulls_last(), F.col("event_hour").asc()
+    )
+    day_mean = F.try_divide(
+        F.sum(total).over(same_day).cast("double"), F.sum(known).over(same_day)
+    )
+    scored = hourly.select(
+        "zone",
+        "event_date",
+        "event_hour",
+        M.mean_column(M.OCCUPANCY).alias("avg_occupancy_rate"),
+        day_mean.alias("day_avg_occupancy_rate"),
+    ).withColumn("_rank", F.row_number().over(ranked))
+    # The group without an hour is dropped through the rank it gets: a plain
+    # filter on the day would be pushed into the scan and parse every event
+    # time a second time.
+    first_of_a_day = F.when(F.col("event_date").isNotNull(), F.col("_rank")) == 1
+    return scored.where(first_of_a_day & F.col("avg_occupancy_rate").isNotNull()).select(
+        "event_date",
+        "zone",
+        F.hour("event_hour").alias("peak_hour"),
+        F.col("avg_occupancy_rate").alias("peak_avg_occupancy_rate"),
+        "day_avg_occupancy_rate",
+    )
+
+
+# Roads listed per day by the slowest-roads report.
+SLOWEST_ROADS = 5
+
+
+def slowest_roads_per_day(readings: DataFrame, top: int = SLOWEST_ROADS) -> DataFrame:
+    """Per event day, the ``top`` roads with the lowest mean speed, ranked 1
+    (slowest) upward; a tie in speed goes to the smaller road id.
+
+    Roads are ranked on their daily means, so the window sees one row per road
+    and day; Spark applies the rank limit to each partition before the
+    shuffle, so only the leading rows of each day move.  Roads without a
+    known speed that day and a null road are not ranked.  As in the daily
+    means, readings whose time does not parse form a day of their own, with a
+    null event date.
+    """
+    daily = M.measure_sums(
+        readings.withColumn("event_date", RF.event_date("event_time")),
+        ["event_date", "road_id"],
+        [M.SPEED],
+    ).select("event_date", "road_id", M.READINGS, M.mean_column(M.SPEED).alias("avg_speed_kmh"))
+    rankable = daily.where(F.col("avg_speed_kmh").isNotNull() & F.col("road_id").isNotNull())
+    by_day = Window.partitionBy("event_date").orderBy(
+        F.col("avg_speed_kmh").asc(), F.col("road_id").asc()
+    )
+    return (
+        rankable.withColumn("speed_rank", F.row_number().over(by_day))
+        .where(F.col("speed_rank") <= int(top))
+        .select("event_date", "speed_rank", "road_id", M.READINGS, "avg_speed_kmh")
+    )

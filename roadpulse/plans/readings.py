@@ -597,3 +597,48 @@ SELECT sensor_id, last_day_before, first_day_after,
        CAST(datediff('day', last_day_before, first_day_after) - 1 AS INTEGER) AS silent_days
 FROM paired WHERE datediff('day', last_day_before, first_day_after) > 1
 """
+
+
+def peak_congestion_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most congested clock hour of each zone and day."""
+    return TR.peak_congestion_hour(_landed(spark, tables_dir))
+
+
+PEAK_CONGESTION_HOUR_SQL = READINGS_SQL + """
+, hourly AS (
+  SELECT zone, date_trunc('hour', event_ts) AS event_hour,
+         SUM(occupancy_rate) AS occ_sum, COUNT(occupancy_rate) AS occs
+  FROM readings WHERE event_ts IS NOT NULL GROUP BY ALL
+), scored AS (
+  SELECT zone, CAST(event_hour AS DATE) AS event_date, event_hour,
+         CAST(occ_sum AS DOUBLE) / occs AS avg_occupancy_rate,
+         CAST(SUM(occ_sum) OVER d AS DOUBLE) / SUM(occs) OVER d AS day_avg_occupancy_rate,
+         row_number() OVER (PARTITION BY zone, CAST(event_hour AS DATE)
+                            ORDER BY CAST(occ_sum AS DOUBLE) / occs DESC NULLS LAST, event_hour)
+           AS rn
+  FROM hourly
+  WINDOW d AS (PARTITION BY zone, CAST(event_hour AS DATE))
+)
+SELECT event_date, zone, CAST(hour(event_hour) AS INTEGER) AS peak_hour,
+       avg_occupancy_rate AS peak_avg_occupancy_rate, day_avg_occupancy_rate
+FROM scored WHERE rn = 1 AND avg_occupancy_rate IS NOT NULL
+"""
+
+
+def slowest_roads_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five roads with the lowest mean speed on each day."""
+    return TR.slowest_roads_per_day(_landed(spark, tables_dir))
+
+
+SLOWEST_ROADS_PER_DAY_SQL = READINGS_SQL + f"""
+, daily AS (
+  SELECT CAST(event_ts AS DATE) AS event_date, road_id, COUNT(*) AS readings,
+         {SPEED_MEAN_SQL} AS avg_speed_kmh
+  FROM readings WHERE road_id IS NOT NULL GROUP BY ALL
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY event_date ORDER BY avg_speed_kmh, road_id) AS rn
+  FROM daily WHERE avg_speed_kmh IS NOT NULL
+)
+SELECT event_date, rn AS speed_rank, road_id, readings, avg_speed_kmh
+FROM ranked WHERE rn <= 5
+"""

@@ -142,7 +142,9 @@ def test_filters_reach_the_parquet_scan(spark, small_tables):
 
 
 @pytest.mark.parametrize(
-    "report", [PR.road_speed_day_over_day, PR.slow_zone_hours, PR.sensor_silent_days]
+    "report",
+    [PR.road_speed_day_over_day, PR.slow_zone_hours, PR.sensor_silent_days,
+     PR.peak_congestion_hour, PR.slowest_roads_per_day],
 )
 def test_trend_windows_run_over_aggregates_after_one_scan(spark, small_tables, report):
     plan = plan_of(report(spark, small_tables))
@@ -167,3 +169,8 @@ def test_only_scans_with_very_few_splits_are_spread(spark):
     kept = spread_over_cores(spark, many_splits, ["id"], max_splits=1)
     assert "Exchange" not in plan_of(kept)
     assert sorted(r.id for r in spread.collect()) == list(range(1000))
+
+
+def test_top_roads_are_limited_before_the_shuffle(spark, small_tables):
+    plan = plan_of(PR.slowest_roads_per_day(spark, small_tables))
+    assert "WindowGroupLimit" in plan and ", Partial" in plan

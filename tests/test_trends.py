@@ -176,3 +176,62 @@ def test_event_day_helper_agrees_with_the_test_parser(spark, readings):
         readings.event_time.alias("t"), RF.event_date("event_time").alias("d")
     ).collect()}
     assert all(got[t] == _day(t) for *_, t in ROWS)
+
+
+def test_peak_congestion_hour_matches_brute_force(spark):
+    # Occupancies made up for the test; a tie at 08:00 and 17:00 on one day,
+    # a null zone, a null occupancy and an hour whose occupancies are all null.
+    rows = [
+        ("Z1", 40, "2025-06-02T08:10:00"),
+        ("Z1", 60, "2025-06-02T08:50:00"),
+        ("Z1", 50, "2025-06-02T17:00:00"),
+        ("Z1", 20, "2025-06-02T03:00:00"),
+        ("Z1", None, "2025-06-02T22:00:00"),
+        ("Z1", 90, "2025-06-03T07:00:00"),
+        ("Z1", 10, "2025-06-03T08:00:00"),
+        (None, 30, "2025-06-03T09:00:00"),
+        ("Z2", None, "2025-06-03T09:00:00"),
+        ("Z2", 70, "not a time"),
+    ]
+    df = spark.createDataFrame(rows, "zone string, occupancy_rate int, event_time string")
+    hours = defaultdict(list)
+    for zone, occ, t in rows:
+        if _hour(t) is not None:
+            hours[(zone, _hour(t))].append(occ)
+    want = {}
+    for (zone, h), occs in sorted(hours.items(), key=lambda kv: (repr(kv[0][0]), kv[0][1])):
+        mean = _mean(occs)
+        if mean is None:
+            continue
+        key = (h.date(), zone)
+        day = [o for (z, hh), os_ in hours.items() if z == zone and hh.date() == h.date() for o in os_]
+        if key not in want or mean > want[key][1]:
+            want[key] = (h.hour, mean, _mean(day))
+    got = {(r.event_date, r.zone): (r.peak_hour, r.peak_avg_occupancy_rate, r.day_avg_occupancy_rate)
+           for r in TR.peak_congestion_hour(df).collect()}
+    assert got == want
+    assert got[(dt.date(2025, 6, 2), "Z1")][0] == 8
+
+
+def test_slowest_roads_per_day_matches_brute_force(spark):
+    # Speeds made up for the test: seven roads on one day with a tie, a road
+    # without a known speed and a null road.
+    rows = [
+        ("R1", 50.0), ("R2", 20.0), ("R3", 20.0), ("R4", 35.5), ("R5", 80.0),
+        ("R6", 10.0), ("R6", 90.0), ("R7", None), (None, 1.0), ("R8", 60.0),
+    ]
+    df = spark.createDataFrame(
+        [(road, speed, "2025-06-02T10:00:00") for road, speed in rows],
+        "road_id string, average_speed double, event_time string",
+    )
+    groups = defaultdict(list)
+    for road, speed in rows:
+        if road is not None:
+            groups[road].append(speed)
+    means = sorted((m, road) for road, v in groups.items() if (m := _mean(v)) is not None)
+    want = [(i + 1, road, m) for i, (m, road) in enumerate(means[:5])]
+    got = [(r.speed_rank, r.road_id, r.avg_speed_kmh)
+           for r in TR.slowest_roads_per_day(df).orderBy("speed_rank").collect()]
+    assert got == want
+    assert [g[1] for g in got[:2]] == ["R2", "R3"]
+    assert len(TR.slowest_roads_per_day(df, top=2).collect()) == 2
