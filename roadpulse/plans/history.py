@@ -11,7 +11,7 @@ from roadpulse.operators import means as M
 from roadpulse.operators.readings import with_processing_time as _stamp
 from roadpulse.plans.readings import REPORT_RUN_TIME
 from roadpulse.schema import KPI_SCHEMA
-from roadpulse.session import ensure_rdd_checkpoint_dir
+from roadpulse.session import new_work_dir
 from roadpulse.sources import files as FS
 from roadpulse.sources import sql_tables as SQL
 from roadpulse.sources import tables as T
@@ -78,12 +78,14 @@ def dedup_history(spark: SparkSession, path: str) -> DataFrame:
     wrote twice, keeping every run's rows once.
 
     Returns the distinct rows with their number of copies, as found before the
-    rewrite.  That result is settled in the shared checkpoint folder first, so
-    it no longer depends on ``path`` when ``path`` is overwritten.
+    rewrite.  That result is written in full under the shared checkpoint
+    folder first, so it no longer depends on ``path`` when ``path`` is
+    overwritten, and a rewrite that stops halfway can be repeated from it.
     """
     history = spark.read.schema(KPI_SCHEMA).parquet(path)
-    ensure_rdd_checkpoint_dir(spark)
-    report = H.kpi_history_dedup(history).checkpoint(eager=True)
+    staged = f"{new_work_dir(spark, 'kpi_history_dedup')}/rows"
+    H.kpi_history_dedup(history).write.parquet(staged)
+    report = spark.read.parquet(staged)
     FS.write_parquet(report.drop("copies"), path)
     return report
 

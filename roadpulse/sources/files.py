@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadpulse.session import ensure_rdd_checkpoint_dir
+from roadpulse.session import new_work_dir
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
@@ -41,13 +41,19 @@ def write_single_json(df: DataFrame, path: str) -> None:
     df.repartition(1).write.mode("overwrite").json(path)
 
 
-def replace_in_place(spark: SparkSession, df: DataFrame, path: str, fmt: str = "parquet") -> None:
+def replace_in_place(spark: SparkSession, df: DataFrame, path: str, fmt: str = "parquet") -> str:
     """Overwrite the dataset at ``path`` with ``df`` computed from that same path.
 
     Spark refuses to overwrite a path it is reading, so the result is first
-    written to the shared checkpoint folder (cutting its lineage to ``path``)
-    and then copied over the original.
+    written in full as a dataset of its own under the shared checkpoint folder,
+    which cuts its lineage to ``path``, and that copy then replaces ``path``.
+    Nothing at ``path`` is touched before the copy is complete; if the job
+    stops while replacing, the copy at the returned location holds the whole
+    result and the replacement can be repeated from it.
     """
-    ensure_rdd_checkpoint_dir(spark)
-    settled = df.checkpoint(eager=True)
-    settled.write.mode("overwrite").format(fmt).save(path)
+    staged = f"{new_work_dir(spark, 'staged')}/data"
+    df.write.format(fmt).save(staged)
+    spark.read.schema(df.schema).format(fmt).load(staged).write.mode("overwrite").format(
+        fmt
+    ).save(path)
+    return staged

@@ -252,3 +252,13 @@ def test_reports_over_a_folder_without_readings(spark, scratch):
     assert len(one) == 1 and one[0].avg_occupancy_rate_percent is None
     summary = J.processed_summary_job(spark, scratch).collect()
     assert [(r.result, r.value) for r in summary] == [("overall_congestion", None)]
+
+
+def test_replacing_in_place_keeps_a_complete_staged_copy(spark, scratch):
+    path = f"{scratch}/table"
+    spark.range(10).write.parquet(path)
+    current = spark.read.parquet(path)
+    staged = FS.replace_in_place(spark, current.where("id % 2 = 0"), path)
+    assert sorted(r.id for r in spark.read.parquet(path).collect()) == [0, 2, 4, 6, 8]
+    assert sorted(r.id for r in spark.read.parquet(staged).collect()) == [0, 2, 4, 6, 8]
+    assert not staged.startswith(path)
