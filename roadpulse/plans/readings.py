@@ -396,7 +396,8 @@ SENSOR_DAILY_COUNTS_SQL = READINGS_SQL + """
   GROUP BY sensor_id, road_id, road_type, zone, vehicle_count, average_speed,
            occupancy_rate, event_time, event_ts
 )
-SELECT sensor_id, event_date, SUM(n) AS readings, SUM(n - 1) AS repeated_readings
+SELECT sensor_id, event_date, CAST(SUM(n) AS BIGINT) AS readings,
+       CAST(SUM(n - 1) AS BIGINT) AS repeated_readings
 FROM copies GROUP BY ALL
 """
 
@@ -639,6 +640,6 @@ SLOWEST_ROADS_PER_DAY_SQL = READINGS_SQL + f"""
   SELECT *, row_number() OVER (PARTITION BY event_date ORDER BY avg_speed_kmh, road_id) AS rn
   FROM daily WHERE avg_speed_kmh IS NOT NULL
 )
-SELECT event_date, rn AS speed_rank, road_id, readings, avg_speed_kmh
+SELECT event_date, CAST(rn AS INTEGER) AS speed_rank, road_id, readings, avg_speed_kmh
 FROM ranked WHERE rn <= 5
 """
