@@ -74,7 +74,9 @@ def slow_zone_hours(readings: DataFrame, ratio: float = SLOW_HOUR_RATIO) -> Data
     )
     total, known = M.SPEED_SUMS
     same_hour_of_day = Window.partitionBy("zone", F.hour("event_hour"))
-    typical = RF.speed_mean(F.sum(total).over(same_hour_of_day), F.sum(known).over(same_hour_of_day))
+    typical = RF.speed_mean(
+        F.sum(total).over(same_hour_of_day), F.sum(known).over(same_hour_of_day)
+    )
     compared = hourly.select(
         "zone",
         "event_hour",
