@@ -25,7 +25,8 @@ _FIXED_VALUE_BYTES = 8
 _ROW_OVERHEAD_BYTES = 16
 
 
-def _row_bytes(df: DataFrame) -> Column:
+def row_bytes(df: DataFrame) -> Column:
+    """An upper estimate of the bytes of each row of ``df``, as a column."""
     sizes = [F.lit(_ROW_OVERHEAD_BYTES)]
     for field in df.schema.fields:
         if isinstance(field.dataType, (StringType, BinaryType)):
@@ -41,7 +42,7 @@ def _row_bytes(df: DataFrame) -> Column:
 def dimension_size(dimension: DataFrame) -> tuple[int, int]:
     """Rows of ``dimension`` and an upper estimate of its bytes, in one pass."""
     row = dimension.agg(
-        F.count(F.lit(1)).alias("rows"), F.sum(_row_bytes(dimension)).alias("bytes")
+        F.count(F.lit(1)).alias("rows"), F.sum(row_bytes(dimension)).alias("bytes")
     ).first()
     return row["rows"], row["bytes"] or 0
 
@@ -53,10 +54,15 @@ def join_dimension(
     how: str = "left",
     max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
     max_broadcast_bytes: int = BROADCAST_BYTE_LIMIT,
+    size: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Join ``facts`` with ``dimension``, broadcasting it when its rows and bytes
-    are within the limits, else letting Spark shuffle both sides."""
-    rows, size = dimension_size(dimension)
+    are within the limits, else letting Spark shuffle both sides.
+
+    ``size`` is the dimension's ``(rows, bytes)`` when the caller has already
+    measured it (see :func:`dimension_size`), saving a pass over it.
+    """
+    rows, size = size if size is not None else dimension_size(dimension)
     small = rows <= max_broadcast_rows and size <= max_broadcast_bytes
     side = F.broadcast(dimension) if small else dimension
     return facts.join(side, on=on, how=how)
