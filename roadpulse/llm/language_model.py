@@ -22,6 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +32,7 @@ CONTEXTS = 1024
 SWEEPS = 4
 CONCENTRATION = 1.0
 FREQUENT = 1000  # words of at least 1 / FREQUENT of all tokens are scored everywhere
-_HELD_TOKENS = 4_000_000
+_HELD_TOKENS = 3_000_000
 _END = b"\n"  # no word holds white space
 
 
@@ -195,7 +196,7 @@ def train(docs: DataFrame, sweeps: int = SWEEPS, seed: int = 7) -> tuple[Model,
     Without documents every word is as likely as any other."""
     spark = docs.sparkSession
     ship_package(spark)
-    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // 4)
+    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // 2)
     state = _count(docs, parts)
     once = _summed(state, "once", 4)
     customers, cells = _summed(state, "customers", CONTEXTS), _summed(state, "cells", CONTEXTS)
@@ -297,7 +298,7 @@ def score(docs: DataFrame, model: Model, model_words: DataFrame) -> DataFrame:
 
     Returns per document its tokens, those seen in training, the log10 probability
     under single-word counts with one added to each, and under the model.  The
-    perplexity is 10 ** (-score / n_tokens).  Rows with the same doc_id are added up; an
+    perplexity is 10 ** (-score / n_tokens).  Each row is a text of its own; an
     empty table gives no rows."""
     ship_package(docs.sparkSession)
     frequent, frequent_counts, frequent_logs = _frequent(model, model_words)
@@ -305,7 +306,7 @@ def score(docs: DataFrame, model: Model, model_words: DataFrame) -> DataFrame:
     names = [x.split()[0] for x in SCORE_SCHEMA.split(", ")]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        turn = 0
+        block = TaskContext.get().partitionId() << 32
         for batch in batches:
             for rows in chunks(batch):
                 ids = rows.column("doc_id").to_numpy(False)
@@ -316,33 +317,34 @@ def score(docs: DataFrame, model: Model, model_words: DataFrame) -> DataFrame:
                     at = np.minimum(np.searchsorted(frequent, words), len(frequent) - 1)
                     here = frequent[at] == words
                     at, there = at[here], doc[here]
-                    done[1] = np.bincount(there, minlength=len(ids))
+                    done[1] = np.bincount(there, minlength=len(ids)).astype(float)
                     done[2] = np.bincount(there, np.log10(frequent_counts[at] + 1) - floor, len(ids))
                     done[3] = np.bincount(there, frequent_logs[at, contexts[here]], len(ids))
                     words, contexts, doc = words[~here], contexts[~here], doc[~here]
                 owners = _owner(words, model.parts)
                 order = np.lexsort((words, owners))
                 cuts = np.searchsorted(owners[order], np.arange(model.parts + 1))
-                out = [(turn % model.parts, pickle.dumps((ids, done)))]
-                turn += 1
+                out = [(block % model.parts, pickle.dumps((ids, *done)))]
                 for part in range(model.parts):
                     mine = order[cuts[part] : cuts[part + 1]]
                     if len(mine):
                         own, sizes_ = np.unique(words[mine], return_counts=True)
-                        out.append((part, pickle.dumps((ids, own, sizes_.astype(np.uint32), contexts[mine], doc[mine]))))
+                        out.append((part, pickle.dumps((own, sizes_.astype(np.uint32), contexts[mine], doc[mine]))))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([o[0] for o in out], pa.int64()), pa.array([o[1] for o in out], pa.binary())],
-                    names=["part", "tokens"],
+                    [pa.array([o[0] for o in out], pa.int64()), pa.array([block] * len(out), pa.int64()),
+                     pa.array([o[1] for o in out], pa.binary())],
+                    names=["part", "block", "tokens"],
                 )
+                block += 1
 
     def add(model_rows: pa.Table, token_rows: pa.Table) -> pa.Table:
         own = pickle.loads(model_rows.column("state")[0].as_py()) if model_rows.num_rows else _nothing(model)
         totals = np.add.reduceat(own["counts"], own["starts"]) if len(own["words"]) else np.zeros(0)
         out = []
         for data in token_rows.column("tokens"):
-            ids, *found = pickle.loads(data.as_py())
-            if len(found) == 1:
-                out.append((ids, *found[0]))
+            found = pickle.loads(data.as_py())
+            if len(found) == 5:  # a block's documents, with what is already known of them
+                out.append(data.as_py())
                 continue
             words, runs, contexts, doc = found
             place = np.full(len(words), -1)
@@ -353,14 +355,20 @@ def score(docs: DataFrame, model: Model, model_words: DataFrame) -> DataFrame:
             place, counts = np.repeat(place, runs), np.repeat(counts, runs)
             logs = _log_probabilities(model, own, place, contexts.astype(np.int64))
             some, doc = np.unique(doc, return_inverse=True)
-            out.append((
-                ids[some], np.zeros(len(some)), np.bincount(doc, counts > 0),
-                np.bincount(doc, np.log10(counts + 1) - floor), np.bincount(doc, logs),
-            ))
-        columns = [np.concatenate(c) for c in zip(*out, strict=True)] if out else [np.zeros(0)] * 5
-        kinds = (np.int64, np.int64, np.int64, np.float64, np.float64)
-        return pa.table([pa.array(c.astype(k)) for c, k in zip(columns, kinds, strict=True)], names=names)
-
-    dealt = texts(docs).mapInArrow(deal, "part long, tokens binary").groupBy("part")
-    scored = model_words.groupBy("part").cogroup(dealt).applyInArrow(add, SCORE_SCHEMA)
-    return scored.groupBy("doc_id").agg(*(F.sum(n).alias(n) for n in names[1:]))
+            out.append(pickle.dumps((
+                some, np.bincount(doc, counts > 0), np.bincount(doc, np.log10(counts + 1) - floor),
+                np.bincount(doc, logs),
+            )))
+        return pa.table({"block": token_rows.column("block"), "sums": pa.array(out, pa.binary())})
+
+    def total(table: pa.Table) -> pa.Table:
+        found = [pickle.loads(s.as_py()) for s in table.column("sums")]
+        ids, sizes, *sums = next(f for f in found if len(f) == 5)
+        for some, *parts in (f for f in found if len(f) == 4):
+            for whole, part in zip(sums, parts, strict=True):
+                whole[some] += part
+        return pa.table([ids, sizes, sums[0].astype(np.int64), *sums[1:]], names=names)
+
+    dealt = texts(docs).mapInArrow(deal, "part long, block long, tokens binary").groupBy("part")
+    scored = model_words.groupBy("part").cogroup(dealt).applyInArrow(add, "block long, sums binary")
+    return scored.groupBy("block").applyInArrow(total, SCORE_SCHEMA)
