@@ -161,7 +161,7 @@ def pack_documents(
 
         return fill_again
 
-    level = 0
+    level, most_tasks = 0, 1 << 20
     packed = stored(texts(docs).mapInArrow(fill, PIECE_SCHEMA), "packed")
     placed = packed.where("sequence_id IS NOT NULL")
     while True:
@@ -169,7 +169,9 @@ def pack_documents(
         tokens = left.agg(F.sum("length")).first()[0] or 0
         if not tokens:
             return placed
-        level, tasks = level + 1, -(-tokens // MERGE_TOKENS)
+        # At most half as many tasks each time, so that the last one comes.
+        most_tasks = max(1, min(-(-tokens // MERGE_TOKENS), most_tasks // 2))
+        level, tasks = level + 1, most_tasks
         dealt = left.repartition(tasks, "doc_id", "start")
         packed = stored(dealt.mapInArrow(merge(level, tasks == 1), PIECE_SCHEMA), "packed")
         placed = placed.unionByName(packed.where("sequence_id IS NOT NULL"))

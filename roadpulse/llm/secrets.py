@@ -3,7 +3,7 @@
 The patterns find secrets with a known form.  The field tags every word as the begin
 of a secret, inside one, or outside, from the word's shape, its neighbours and the kind
 of file, and so finds secrets under other names.  It learns from the places that the
-patterns find, with the telling names replaced in half of them, and from harmless
+patterns find, with the telling names taken out of half of them, and from harmless
 words with digits.
 
 Decoding is exact.  A word whose score for *outside* leads by more than transitions
@@ -274,10 +274,11 @@ def train(windows: list[tuple], steps: int = 150, decay: float = 1e-3, seed: int
     rows, columns, gold = [], [], np.full((len(windows), width), -1)
     for i, (words, tags, n_words, n_odd) in enumerate(windows):
         if rng.random() < 0.5:  # learn the value and its surroundings, not only the name
-            words = [re.sub(r"^\w+(?==.)", "name", w) if t != OUTSIDE else w for w, t in zip(words, tags, strict=True)]
             first = next((k for k, t in enumerate(tags) if t == BEGIN), 0)
-            words = [w if t != OUTSIDE or not 0 < first - k <= 2 or not w.isalpha() else "name"
-                     for k, (w, t) in enumerate(zip(words, tags, strict=True))]
+            words = [
+                w[_name_length(w) :].strip(_MARKS) if t != OUTSIDE else "name" if 0 < first - k <= 2 else w
+                for k, (w, t) in enumerate(zip(words, tags, strict=True))
+            ]
         own = [word_features(w) for w in words]
         for k in range(len(words)):
             names = [f for f in file_features(n_words, n_odd)]
