@@ -22,7 +22,7 @@ from roadpulse.functions.measures import (
     OCCUPANCY_FACTOR,
     estimated_occupancy,
     rounded_speed,
-    speed_hundredths,
+    exact_speed,
     speed_mean,
 )
 from roadpulse.functions.messages import (
@@ -60,7 +60,7 @@ __all__ = [
     "parse_document",
     "rounded_speed",
     "routing_reason",
-    "speed_hundredths",
+    "exact_speed",
     "speed_mean",
     "utc_date",
     "utc_micros",

@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.util import as_column
 
-# Accepted layout: date, ``T`` or space, time with an optional fraction, and an
+# Accepted layout: date, ``T`` or space, time with optional seconds and fraction, and an
 # optional ``Z`` or ``+HH:MM``/``-HH:MM`` offset.  Group 1 is the wall clock.
 ISO_EVENT_TIME = (
-    r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)"
+    r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?)"
     r"(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?\z"
 )
 
@@ -30,8 +30,8 @@ ISO_EVENT_TIME = (
 def wall_clock(event_time: Column | str) -> Column:
     """``timestamp_ntz`` written in ``event_time``, offset ignored; null if invalid."""
     text = as_column(event_time)
-    clock = F.regexp_extract(text, ISO_EVENT_TIME, 1)
-    return F.when(clock != "", clock.try_cast("timestamp_ntz"))
+    # Text that does not match gives "", which casts to null like an impossible date.
+    return F.regexp_extract(text, ISO_EVENT_TIME, 1).try_cast("timestamp_ntz")
 
 
 def event_date(event_time: Column | str) -> Column:

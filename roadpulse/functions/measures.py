@@ -33,18 +33,17 @@ def rounded_speed(speed: Column | str, scale: int = 2) -> Column:
     return F.bround(as_column(speed), scale)
 
 
-def speed_hundredths(speed: Column | str) -> Column:
-    """A speed as a whole number of hundredths of a km/h.
-
-    Speeds are published with two decimals.  Summing them as exact integers
-    makes means independent of the order in which partitions are added, so
-    reruns and other engines give bit-identical results; the buffer also stays
-    a plain long.  NaN, infinite and out-of-range values give null and are
-    skipped like missing speeds.
+def exact_speed(speed: Column | str) -> Column:
+    """A speed as a decimal with six fraction digits.
+
+    Decimals add up exactly, so means do not depend on the order in which
+    partitions are added, and reruns and other engines give the same result.
+    NaN and infinite values have no decimal: they give null and are skipped like
+    missing speeds.
     """
-    return F.round(as_column(speed) * 100).try_cast("long")
+    return as_column(speed).try_cast("decimal(18,6)")
 
 
-def speed_mean(hundredths_sum: Column, speeds: Column) -> Column:
-    """Mean speed from a sum of hundredths and the number of known speeds."""
-    return F.try_divide(hundredths_sum.cast("double") / F.lit(100.0), speeds)
+def speed_mean(speed_sum: Column, speeds: Column) -> Column:
+    """Mean speed from an exact sum and the number of known speeds."""
+    return F.try_divide(speed_sum.cast("double"), speeds)

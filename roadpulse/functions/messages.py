@@ -34,9 +34,17 @@ def message_text(value: Column | str) -> Column:
     return F.try_validate_utf8(as_column(value).cast("string"))
 
 
+# Stands behind the message in the array that is parsed.
+_END_MARK = "end of message"
+
+
 def parse_document(text: Column | str) -> Column:
-    """The JSON text as a ``VARIANT``; null when it is not valid JSON."""
-    return F.try_parse_json(as_column(text))
+    """The message as the first element of a ``VARIANT`` array, null when invalid.
+
+    The parser stops after the first complete value.  Parsing the text inside an
+    array, with an end mark behind it, shows whether it held just one value.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), as_column(text), F.lit(f',"{_END_MARK}"]')))
 
 
 def json_kind(doc: Column) -> Column:
@@ -45,23 +53,19 @@ def json_kind(doc: Column) -> Column:
     return F.schema_of_variant(doc)
 
 
-def is_object(doc: Column, text: Column | None = None) -> Column:
-    """True when the document is one JSON object.
-
-    The parser stops after the first complete value, so with ``text`` given the
-    text must also end at the object's closing brace: ``{"a": 1} x`` is not one
-    object.
-    """
-    obj = json_kind(doc).startswith("OBJECT")
-    if text is not None:
-        obj = obj & text.rlike(r"\}\s*\z")
-    return F.coalesce(obj, F.lit(False))
+def is_object(doc: Column) -> Column:
+    """True when the message is one JSON object and nothing else: neither
+    ``{"a": 1} x`` nor two objects in a row are."""
+    obj = json_kind(F.variant_get(doc, "$[0]", "variant")).startswith("OBJECT")
+    ended = F.try_variant_get(doc, "$[1]", "string") == _END_MARK
+    alone = F.variant_get(doc, "$[2]", "variant").isNull()
+    return F.coalesce(obj & ended & alone, F.lit(False))
 
 
 def member(doc: Column, key: str) -> Column:
     """The value under ``key``: SQL null when the key is missing, a ``VOID``
     variant when it holds JSON null."""
-    return F.variant_get(doc, f"$.{key}", "variant")
+    return F.variant_get(doc, f"$[0].{key}", "variant")
 
 
 def _is_number_kind(kind: Column) -> Column:
@@ -90,14 +94,14 @@ def typed_member(doc: Column, key: str) -> tuple[Column, Column]:
     return value, fits
 
 
-def decoded_fields(doc: Column, text: Column) -> tuple[Column, Column]:
-    """``(reading, corrupt)`` from a parsed message and its text.
+def decoded_fields(doc: Column) -> tuple[Column, Column]:
+    """``(reading, corrupt)`` from a parsed message.
 
     ``reading`` is a struct of the eight declared fields, all null for values
     that are not a JSON object.  ``corrupt`` is true when the value is not
     UTF-8, not a JSON object, or some present field has the wrong kind.
     """
-    obj = is_object(doc, text)
+    obj = is_object(doc)
     values, fits = [], []
     for field in READING_FIELDS:
         v, ok = typed_member(doc, field)
@@ -112,11 +116,10 @@ def decoded_fields(doc: Column, text: Column) -> tuple[Column, Column]:
 
 def decoded_reading(value: Column | str) -> tuple[Column, Column]:
     """``(reading, corrupt)`` decoded from message bytes; see :func:`decoded_fields`."""
-    text = message_text(value)
-    return decoded_fields(parse_document(text), text)
+    return decoded_fields(parse_document(message_text(value)))
 
 
-def routing_reason(doc: Column, text: Column) -> Column:
+def routing_reason(doc: Column) -> Column:
     """Why a parsed message cannot be landed, or null when it can.
 
     The first reason that applies wins: not a JSON object; ``event_time``
@@ -126,7 +129,7 @@ def routing_reason(doc: Column, text: Column) -> Column:
     et = member(doc, "event_time")
     et_text = F.when(json_kind(et) == "STRING", F.variant_get(et, "$", "string"))
     return (
-        F.when(~is_object(doc, text), F.lit(NOT_JSON_OBJECT))
+        F.when(~is_object(doc), F.lit(NOT_JSON_OBJECT))
         .when(wall_clock(et_text).isNull(), F.lit(BAD_EVENT_TIME))
         .when(member(doc, "zone").isNull(), F.lit(MISSING_ZONE))
     )

@@ -10,8 +10,8 @@ Means are carried as a sum and a non-null count per measure.  That makes every
 aggregate a two-phase hash aggregation (partial sums on the map side, so a hot
 key never gathers its rows in one task) and lets a fine-grained partial
 aggregate roll up into coarser ones without averaging averages.  Counts and
-occupancies are integers, so their sums are exact; speeds are summed as whole
-hundredths for the same reason (see ``speed_hundredths``).
+occupancies are integers, so their sums are exact; speeds are summed as
+decimals for the same reason (see ``exact_speed``).
 """
 
 from __future__ import annotations
@@ -40,13 +40,13 @@ MEAN_NAMES = {
 # Partial-sum columns: (sum, count of known values) per measure.
 _SUMS = {
     VOLUME: ("vehicle_count_sum", "vehicle_counts"),
-    SPEED: ("speed_hundredths_sum", "speeds"),
+    SPEED: ("speed_sum", "speeds"),
     OCCUPANCY: ("occupancy_sum", "occupancies"),
 }
 
 READINGS = "readings"
 
-# Partial-sum columns of the speed: (sum of hundredths, count of known speeds).
+# Partial-sum columns of the speed: (exact sum, count of known speeds).
 SPEED_SUMS = _SUMS[SPEED]
 # Partial-sum columns of the occupancy: (sum, count of known occupancies).
 OCCUPANCY_SUMS = _SUMS[OCCUPANCY]
@@ -54,7 +54,7 @@ OCCUPANCY_SUMS = _SUMS[OCCUPANCY]
 
 def _summand(measure: str) -> Column:
     if measure == SPEED:
-        return RF.speed_hundredths(SPEED)
+        return RF.exact_speed(SPEED)
     return F.col(measure).cast("long")
 
 

@@ -47,8 +47,9 @@ def approx_distinct_sensors_per_zone_day(
     in fixed memory however many sensors a group holds.
     """
     dated = readings.withColumn("event_date", RF.event_date("event_time"))
+    sensor = F.concat(F.lit("s"), "sensor_id")  # the sketch passes over empty text
     return dated.groupBy("event_date", "zone").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("sensor_id", lg_config_k)).alias(
+        F.hll_sketch_estimate(F.hll_sketch_agg(sensor, lg_config_k)).alias(
             "approx_sensors"
         ),
         F.count(F.lit(1)).alias("readings"),

@@ -37,7 +37,7 @@ def decode_readings(messages: DataFrame) -> DataFrame:
     ignored.  Values that are not UTF-8 or not a JSON object give all-null
     fields and ``corrupt = true``.
     """
-    reading, corrupt = RF.decoded_fields(F.col(_DOC), F.col(_TEXT))
+    reading, corrupt = RF.decoded_fields(F.col(_DOC))
     return (
         _parsed(messages)
         .select(*COORDINATES, reading.alias("_r"), corrupt.alias("corrupt"))
@@ -54,7 +54,7 @@ def with_routing_keys(messages: DataFrame) -> DataFrame:
     """
     parsed = _parsed(messages)
     doc = F.col(_DOC)
-    obj = RF.is_object(doc, F.col(_TEXT))
+    obj = RF.is_object(doc)
     return parsed.select(
         *COORDINATES,
         F.when(obj, RF.event_date(RF.event_time_text(doc))).alias("date"),
@@ -70,7 +70,7 @@ def route(messages: DataFrame) -> DataFrame:
     """
     parsed = _parsed(messages)
     doc = F.col(_DOC)
-    reason = RF.routing_reason(doc, F.col(_TEXT))
+    reason = RF.routing_reason(doc)
     return parsed.select(
         *messages.columns,
         reason.alias("reason"),
@@ -83,7 +83,7 @@ def route(messages: DataFrame) -> DataFrame:
 def split_routable(messages: DataFrame) -> DataFrame:
     """Coordinates, ``accepted`` and the first ``reason`` that applies."""
     parsed = _parsed(messages)
-    reason = RF.routing_reason(F.col(_DOC), F.col(_TEXT))
+    reason = RF.routing_reason(F.col(_DOC))
     return parsed.select(
         *COORDINATES,
         reason.isNull().alias("accepted"),
@@ -107,7 +107,7 @@ def accepted_and_rejected(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     parsed = _parsed(messages)
     doc, text = F.col(_DOC), F.col(_TEXT)
-    reason = RF.routing_reason(doc, text)
+    reason = RF.routing_reason(doc)
     accepted = parsed.select(
         _emit_when(
             reason.isNull(),
@@ -141,9 +141,9 @@ def accepted_readings(messages: DataFrame) -> DataFrame:
     parses every message once for the filter and again for the fields.
     """
     parsed = _parsed(messages)
-    doc, text = F.col(_DOC), F.col(_TEXT)
-    reading, _ = RF.decoded_fields(doc, text)
-    routable = RF.routing_reason(doc, text).isNull()
+    doc = F.col(_DOC)
+    reading, _ = RF.decoded_fields(doc)
+    routable = RF.routing_reason(doc).isNull()
     emitted = F.explode(F.when(routable, F.array(reading)))
     return parsed.select(*messages.columns, emitted.alias("_r")).select(
         *messages.columns, *[F.col(f"_r.{f}").alias(f) for f in READING_FIELDS]
@@ -166,7 +166,7 @@ def reject_counts_by_reason(messages: DataFrame) -> DataFrame:
     parsed = _parsed(messages)
     outcomes = parsed.select(
         RF.utc_date("arrival_time").alias("arrival_date"),
-        RF.routing_reason(F.col(_DOC), F.col(_TEXT)).alias("reason"),
+        RF.routing_reason(F.col(_DOC)).alias("reason"),
     )
     # Counting per (day, reason) first leaves a handful of rows per day, so the
     # window that totals a day runs over an aggregate, not over the messages.

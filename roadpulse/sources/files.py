@@ -38,7 +38,9 @@ def write_single_json(df: DataFrame, path: str) -> None:
     rather than ``coalesce(1)`` keeps the work that produces the rows spread
     over all tasks; only the finished rows move to the writer.
     """
-    df.repartition(1).write.mode("overwrite").json(path)
+    # By default the writer cuts timestamps to milliseconds.
+    writer = df.repartition(1).write.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+    writer.mode("overwrite").json(path)
 
 
 def replace_in_place(spark: SparkSession, df: DataFrame, path: str, fmt: str = "parquet") -> str:

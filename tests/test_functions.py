@@ -100,11 +100,11 @@ def test_speed_rounding_ties_to_even_and_keeps_two_decimals(spark):
     assert got == [57.39, 60.0, 0.12, 0.14, None]
 
 
-def test_speed_hundredths_are_exact_and_skip_non_numbers(spark):
-    speeds = [57.39, 0.29, 130.91, float("nan"), float("inf"), None]
+def test_exact_speeds_keep_their_decimals_and_skip_non_numbers(spark):
+    speeds = [57.39, 0.299, 130.91, float("nan"), float("inf"), None]
     df = spark.createDataFrame([(s,) for s in speeds], "average_speed double")
-    got = [r.h for r in df.select(RF.speed_hundredths("average_speed").alias("h")).collect()]
-    assert got == [5739, 29, 13091, None, None, None]
+    got = [r.h for r in df.select(RF.exact_speed("average_speed").cast("double").alias("h")).collect()]
+    assert got == [57.39, 0.299, 130.91, None, None, None]
 
 
 def test_utc_helpers_do_not_depend_on_the_session_zone(spark):

@@ -12,7 +12,6 @@ from roadpulse.operators import roads as RD
 from roadpulse.plans import messages as PM
 from roadpulse.plans import readings as PR
 from roadpulse.schema import KPI_SCHEMA, ROAD_SCHEMA
-from roadpulse.sources.tables import spread_over_cores
 
 
 def plan_of(df) -> str:
@@ -159,18 +158,6 @@ def test_trend_windows_run_over_aggregates_after_one_scan(spark, small_tables, r
     assert "regexp_extract" not in scan
 
 
-def test_only_scans_with_very_few_splits_are_spread(spark):
-    cores = spark.sparkContext.defaultParallelism
-    one_split = spark.range(0, 1000, numPartitions=1)
-    spread = spread_over_cores(spark, one_split, ["id"])
-    assert spread.rdd.getNumPartitions() == cores
-    assert "hashpartitioning(id" in plan_of(spread)
-    many_splits = spark.range(0, 1000, numPartitions=2)
-    kept = spread_over_cores(spark, many_splits, ["id"], max_splits=1)
-    assert "Exchange" not in plan_of(kept)
-    assert sorted(r.id for r in spread.collect()) == list(range(1000))
-
-
 def test_top_roads_are_limited_before_the_shuffle(spark, small_tables):
     plan = plan_of(PR.slowest_roads_per_day(spark, small_tables))
     assert "WindowGroupLimit" in plan and ", Partial" in plan

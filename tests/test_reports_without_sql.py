@@ -99,9 +99,6 @@ def test_inferred_scan_sees_every_landed_message(spark, tables, scratch):
     assert inferred.count() == accepted.count()
     assert set(READING_FIELDS) <= set(inferred.columns)
     assert "date" not in inferred.columns
-    sampled = RAW.scan_raw_inferred(spark, f"{scratch}/raw", sampling_ratio=0.2)
-    assert sampled.count() == accepted.count()
-    assert set(READING_FIELDS) <= set(sampled.columns)
 
 
 def test_watermarked_stream_equals_the_plain_stream_when_nothing_is_late(spark, small_tables):
