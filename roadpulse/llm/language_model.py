@@ -179,11 +179,17 @@ def _count(docs: DataFrame, parts: int) -> DataFrame:
 
 
 def _summed(rows: DataFrame, column: str, size: int) -> np.ndarray:
-    """Element-wise sum of an array column: ``size`` rows reach the driver."""
-    out = np.zeros(size)
-    for r in rows.select(F.posexplode(column)).groupBy("pos").agg(F.sum("col").alias("sum")).collect():
-        out[r.pos] = r.sum
-    return out
+    """Element-wise sum of an array column.  Tasks add up what they read, eight tasks
+    add up those sums, and eight rows at most reach the driver."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(size)
+        for batch in batches:
+            sums += batch.column(0).flatten().to_numpy(False).reshape(-1, size).sum(0)
+        yield pa.RecordBatch.from_pydict({"sums": [sums.tolist()]})
+
+    sums = rows.select(column).mapInArrow(add, "sums array<double>").repartition(8)
+    return np.sum([np.zeros(size), *(r.sums for r in sums.mapInArrow(add, "sums array<double>").collect())], axis=0)
 
 
 def _discount(once: float, twice: float) -> float:
