@@ -32,7 +32,7 @@ CONTEXTS = 1024
 SWEEPS = 4
 CONCENTRATION = 1.0
 FREQUENT = 1000  # words of at least 1 / FREQUENT of all tokens are scored everywhere
-_HELD_TOKENS = 3_000_000
+_HELD_TOKENS = 1_500_000
 _END = b"\n"  # no word holds white space
 
 
@@ -249,12 +249,16 @@ def _log_probabilities(model: Model, own: dict, word: np.ndarray, context: np.nd
     """log10 of the averaged probability of words (-1: never seen) after contexts."""
     seen, samples = word >= 0, len(model.sweeps)
     total = np.zeros(len(word))
-    for (customers, tables), after in zip(own["parent"], model.sweeps, strict=True):
-        unseen = model.parent(np.zeros(1), np.zeros(1), after)
-        parent = np.append(model.parent(customers, tables, after), unseen)[word]
-        total += (CONCENTRATION + model.discount * after.tables[context]) * parent / samples
-    per_word = np.diff(np.append(own["starts"], len(own["counts"])))
-    cells = np.repeat(np.arange(len(per_word)), per_word) * CONTEXTS + own["contexts"]
+    if "cells" not in own:  # worked out once for all the texts that ask
+        per_word = np.diff(np.append(own["starts"], len(own["counts"])))
+        own["cells"] = np.repeat(np.arange(len(per_word)), per_word) * CONTEXTS + own["contexts"]
+        own["parents"] = [
+            model.parent(np.append(customers, 0), np.append(tables, 0), after)  # last: a word never seen
+            for (customers, tables), after in zip(own["parent"], model.sweeps, strict=True)
+        ]
+    for parent, after in zip(own["parents"], model.sweeps, strict=True):
+        total += (CONCENTRATION + model.discount * after.tables[context]) * parent[word] / samples
+    cells = own["cells"]
     if len(cells):
         wanted = word * CONTEXTS + context
         place = np.minimum(np.searchsorted(cells, wanted), len(cells) - 1)

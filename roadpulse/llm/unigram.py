@@ -97,23 +97,13 @@ class DoubleArrayTrie:
                 states[prefix + bytes([b])] = base + b
                 self.value[base + b] = keys.get(prefix + bytes([b]), -1)
 
-    def starting(self, data: bytes, at: int) -> Iterator[tuple[int, int]]:
-        """(end, number) of every key that stands in ``data`` at ``at``."""
-        base, check, value, state = self.base, self.check, self.value, 0
-        for end in range(at, len(data)):
-            step = base[state] + data[end]
-            if not base[state] or check[step] != state:
-                return
-            state = step
-            if value[state] >= 0:
-                yield end + 1, value[state]
-
 
 class Segmenter:
     """Best segmentation of texts; each distinct word is worked out once."""
 
     def __init__(self, vocabulary: Vocabulary, trie: DoubleArrayTrie, max_words: int = 1_000_000):
-        self.vocabulary, self.trie, self.max_words = vocabulary, trie, max_words
+        self.vocabulary, self.max_words = vocabulary, max_words
+        self.trie_lists = [list(part) for part in (trie.base, trie.check, trie.value)]
         self.unknown = min(vocabulary.scores[i] for i in vocabulary.text_ids) - UNKNOWN_PENALTY
         # Words can be cut apart only if no piece reaches from one into the next.
         self.whole = any(MARKER in vocabulary.pieces[i].lstrip(MARKER) for i in vocabulary.text_ids)
@@ -127,28 +117,32 @@ class Segmenter:
         """Piece ids and summed score of a word whose spaces are still spaces.
 
         A marker that is in the text itself is spelt in bytes, so it stays one."""
-        data, literal = bytearray(), set()
-        for char in word:
-            if char == MARKER:
-                literal.add(len(data))
-            data += (MARKER if char == " " else char).encode()
-        data, scores = bytes(data), self.vocabulary.scores
-        reached = [-np.inf] * (len(data) + 1)
-        back: list[tuple[int, int]] = [(0, -1)] * (len(data) + 1)
+        data, literal = word.replace(" ", MARKER).encode(), set()
+        if MARKER in word:
+            places = np.cumsum([0, *(len((MARKER if c == " " else c).encode()) for c in word)])
+            literal = {int(p) for p, c in zip(places, word, strict=False) if c == MARKER}
+        scores, base, check, value = self.vocabulary.scores, *self.trie_lists
+        size, nowhere = len(data), -np.inf
+        reached = [nowhere] * (size + 1)
+        back = [(0, -1)] * (size + 1)
         reached[0] = 0.0
-        for at in range(len(data)):
+        for at in range(size):
             here = reached[at]
-            if here == -np.inf:
+            if here == nowhere:
                 continue
             lead = data[at]
             char_end = at + (1 if lead < 0x80 else 2 if lead < 0xE0 else 3 if lead < 0xF0 else 4)
-            single = False
-            for end, number in self.trie.starting(data, at):
-                if literal and any(at <= i < end for i in literal):
+            single, state = False, 0
+            for end in range(at, size):
+                step = base[state] + data[end]
+                if check[step] != state or end in literal:
                     break
-                single |= end == char_end
-                if here + scores[number] > reached[end]:
-                    reached[end], back[end] = here + scores[number], (at, number)
+                state, number = step, value[step]
+                if number >= 0:
+                    single |= end + 1 == char_end
+                    total = here + scores[number]
+                    if total > reached[end + 1]:
+                        reached[end + 1], back[end + 1] = total, (at, number)
             if not single and here + self.unknown > reached[char_end]:
                 reached[char_end], back[char_end] = here + self.unknown, (at, -1)
         ids, at = [], len(data)
