@@ -2,7 +2,7 @@
 
 Nine readings cover hour, midnight and rush-hour boundaries, times with and
 without a fraction, an exact duplicate (rows 6 and 7), a null zone, and a road
-whose only speed is null.  All values are made up for the tests.
+whose only speed is null.  The readings are made up for the tests; ids are short labels.
 """
 
 from __future__ import annotations
