@@ -14,6 +14,8 @@ Run with ``spark-submit roadpulse/cli.py <job> [options]`` or
 - ``live-means``: keep zone-hour, daily or all-history means current from the
   topic, written to a changelog folder.
 - ``snapshot-means``: snapshot a changelog so reading it stays cheap.
+- ``publish-means``: replace a serving table or Parquet dataset with the current
+  means of a changelog.
 - ``report``: run one report over the raw layer (optionally only some days)
   and write it as Parquet.
 
@@ -33,16 +35,17 @@ from pyspark.sql import SparkSession
 from roadpulse.operators import means, quality, roads, trends
 from roadpulse.plans import jobs
 from roadpulse.session import RECOMMENDED_CONF
-from roadpulse.sources import raw_layer, sql_tables, topic
+from roadpulse.sources import files, raw_layer, sql_tables, topic
 from roadpulse.schema import MESSAGE_SCHEMA, ROAD_SCHEMA
 from roadpulse.streaming import ingest, live_means
 
-# Continuously updated means: how to sum messages, and the key of the result.
+# Continuously updated means: how to sum messages, the key of the result, and
+# how to finish the means.
 LIVE_SUMS = {
-    "hourly": (live_means.hourly_kpi_sums, ["zone", "event_hour"]),
-    "daily-zone": (live_means.daily_zone_sums, ["event_date", "zone"]),
-    "daily-road": (live_means.daily_road_sums, ["event_date", "road_id"]),
-    "overall": (live_means.overall_occupancy_sums, []),
+    "hourly": (live_means.hourly_kpi_sums, ["zone", "event_hour"], live_means.hourly_kpis),
+    "daily-zone": (live_means.daily_zone_sums, ["event_date", "zone"], live_means.daily_zone_means),
+    "daily-road": (live_means.daily_road_sums, ["event_date", "road_id"], live_means.daily_road_speed),
+    "overall": (live_means.overall_occupancy_sums, [], live_means.overall_occupancy),
 }
 
 
@@ -93,6 +96,19 @@ def _jdbc(args) -> tuple[str | None, dict[str, str]]:
     return args.jdbc_url, props
 
 
+def _add_sql_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--jdbc-url")
+    parser.add_argument("--jdbc-properties", help="JSON object: user, password, driver")
+
+
+def _daily_sql_tables(args):
+    """The daily serving tables an incremental refresh should replace, if any."""
+    if not (args.serve or args.jdbc_url):
+        return None
+    url, props = _jdbc(args)
+    return jobs.DailyTargets.sql_tables(args.serve, url, props).sql
+
+
 def _run_time(text: str | None) -> dt.datetime | None:
     return dt.datetime.fromisoformat(text) if text else None
 
@@ -114,20 +130,20 @@ def main(argv: list[str] | None = None) -> int:
     for name in ("refresh-daily", "hourly-kpis", "processed-summary"):
         p = jobs_parser.add_parser(name)
         p.add_argument("--raw", required=True, help="root of the raw layer")
-        p.add_argument("--jdbc-url")
-        p.add_argument("--jdbc-properties", help="JSON object: user, password, driver")
+        _add_sql_options(p)
         p.add_argument("--out", help="output folder for Parquet and JSON results")
         p.add_argument("--at", help="run time, ISO-8601; default now")
 
-    p = jobs_parser.add_parser("refresh-days")
-    p.add_argument("--raw", required=True)
-    p.add_argument("--out", required=True, help="root of the date-partitioned daily tables")
-    p.add_argument("dates", nargs="+", help="event dates, YYYY-MM-DD")
-
-    p = jobs_parser.add_parser("refresh-recent")
-    p.add_argument("--raw", required=True)
-    p.add_argument("--out", required=True, help="root of the date-partitioned daily tables")
-    p.add_argument("--since", required=True, help="landing time, ISO-8601 with offset")
+    for name in ("refresh-days", "refresh-recent"):
+        p = jobs_parser.add_parser(name)
+        p.add_argument("--raw", required=True)
+        p.add_argument("--out", required=True, help="root of the date-partitioned daily tables")
+        p.add_argument("--serve", help="database whose daily serving tables are replaced as well")
+        _add_sql_options(p)
+        if name == "refresh-days":
+            p.add_argument("dates", nargs="+", help="event dates, YYYY-MM-DD")
+        else:
+            p.add_argument("--since", required=True, help="landing time, ISO-8601 with offset")
 
     p = jobs_parser.add_parser("live-means", help="keep means current from the topic")
     p.add_argument("which", choices=sorted(LIVE_SUMS))
@@ -143,10 +159,20 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--changelog", required=True)
     p.add_argument("--snapshots", required=True)
 
+    p = jobs_parser.add_parser("publish-means", help="serve the current live means")
+    p.add_argument("which", choices=sorted(LIVE_SUMS))
+    p.add_argument("--changelog", required=True)
+    p.add_argument("--snapshots")
+    target = p.add_mutually_exclusive_group(required=True)
+    target.add_argument("--out", help="Parquet folder to replace")
+    target.add_argument("--table", help="SQL table to replace")
+    _add_sql_options(p)
+
     p = jobs_parser.add_parser("compact")
     p.add_argument("--raw", required=True)
     p.add_argument("--target", required=True)
     p.add_argument("--max-lines-per-file", type=int)
+    p.add_argument("--dates", nargs="*", help="only these event-date folders, YYYY-MM-DD")
 
     p = jobs_parser.add_parser("report", help="run one report over the raw layer")
     p.add_argument("name", choices=sorted([*READING_REPORTS, *ROAD_REPORTS, "validate-road-list"]))
@@ -169,11 +195,11 @@ def main(argv: list[str] | None = None) -> int:
         running = ingest.ingest_stream(
             messages, args.raw, args.quarantine, args.checkpoints, processing_time=args.trigger
         )
-        running.await_termination()
+        running.awaitTermination()
         return 0
 
-    if args.job in ("live-means", "snapshot-means"):
-        sums_of, keys = LIVE_SUMS[args.which]
+    if args.job in ("live-means", "snapshot-means", "publish-means"):
+        sums_of, keys, finish = LIVE_SUMS[args.which]
         if args.job == "live-means":
             messages = topic.read_topic(spark, args.servers, args.topic)
             if args.lateness and args.which == "hourly":
@@ -186,6 +212,15 @@ def main(argv: list[str] | None = None) -> int:
         else:
             empty = spark.createDataFrame([], MESSAGE_SCHEMA)
             schema = sums_of(empty).schema
+            if args.job == "publish-means":
+                current = finish(
+                    live_means.read_changelog(spark, args.changelog, schema, keys, args.snapshots)
+                )
+                if args.out:
+                    files.write_parquet(current, args.out)
+                else:
+                    sql_tables.replace_table(current, sql_tables.SqlTable(args.table, *_jdbc(args)))
+                return 0
             upto = live_means.snapshot_changelog(
                 spark, args.changelog, args.snapshots, schema, keys
             )
@@ -193,17 +228,19 @@ def main(argv: list[str] | None = None) -> int:
         return 0
 
     if args.job == "refresh-days":
-        present = jobs.refresh_days(spark, args.raw, args.dates, args.out)
+        present = jobs.refresh_days(spark, args.raw, args.dates, args.out, _daily_sql_tables(args))
         print(f"refreshed {len(present)} of {len(set(args.dates))} days")
         return 0
 
     if args.job == "refresh-recent":
-        present = jobs.refresh_landed_since(spark, args.raw, _run_time(args.since), args.out)
+        present = jobs.refresh_landed_since(
+            spark, args.raw, _run_time(args.since), args.out, _daily_sql_tables(args)
+        )
         print(f"refreshed {len(present)} days: {' '.join(present)}")
         return 0
 
     if args.job == "compact":
-        raw_layer.compact_raw(spark, args.raw, args.target, args.max_lines_per_file)
+        raw_layer.compact_raw(spark, args.raw, args.target, args.max_lines_per_file, args.dates)
         return 0
 
     if args.job == "report":

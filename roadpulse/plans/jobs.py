@@ -145,6 +145,7 @@ def refresh_days(
     raw_root: str,
     dates: Iterable[str],
     parquet_root: str,
+    sql: dict[str, SQL.SqlTable] | None = None,
 ) -> list[str]:
     """Recompute the daily tables for ``dates`` only and replace just those
     date partitions of the datasets under ``parquet_root``.
@@ -152,12 +153,17 @@ def refresh_days(
     Only the date folders of ``dates`` are read from the raw layer.  A date that
     has no readings any more ends with an empty partition.  Returns the dates
     that have rows.
+
+    With ``sql`` the serving tables are then replaced from those datasets, which
+    must hold the whole history: they have one row per day and group, so
+    serving them costs little and no reading of another day is read again.
     """
     wanted = sorted(set(dates))
-    readings = RAW.scan_raw_typed(spark, raw_root, wanted)
-    days = [_dt.date.fromisoformat(d) for d in wanted]
-    in_scope = daily_sums(readings).where(F.col("event_date").isin(days))
-    sums = _settle(spark, in_scope)
+    # A reading lands under its event date, so the folder gives the day.
+    readings = RAW.scan_landed(spark, raw_root, wanted).withColumn(
+        "event_date", F.col("landed_date").cast("date")
+    )
+    sums = _settle(spark, M.measure_sums(readings, list(DAILY_KEYS)))
     present = sorted(str(r.event_date) for r in sums.select("event_date").distinct().collect())
     for name, table in daily_tables(sums).items():
         path = f"{parquet_root}/{name}"
@@ -166,38 +172,47 @@ def refresh_days(
             if d not in present:
                 empty = table.where(F.lit(False)).drop("event_date")
                 empty.write.mode("overwrite").parquet(f"{path}/event_date={d}")
+    if sql is not None:
+        for name, table in _stored_daily_tables(spark, parquet_root).items():
+            SQL.replace_table(table, sql[name])
     return present
 
 
 def refresh_landed_since(
-    spark: SparkSession, raw_root: str, since, parquet_root: str
+    spark: SparkSession,
+    raw_root: str,
+    since,
+    parquet_root: str,
+    sql: dict[str, SQL.SqlTable] | None = None,
 ) -> list[str]:
     """Recompute the daily tables for every event date that received readings
     landed at or after ``since``, replacing just those date partitions.
 
     The incremental form of :func:`refresh_daily` for a long history: an hourly
     run reads the day folders that late or current readings touched, not all
-    days.  Returns the dates recomputed that still have rows.
+    days.  With ``sql`` the serving tables follow, as in :func:`refresh_days`.
+    Returns the dates recomputed that still have rows.
     """
     dates = RAW.dates_landed_since(spark, raw_root, since)
     if not dates:
         return []
-    return refresh_days(spark, raw_root, dates, parquet_root)
+    return refresh_days(spark, raw_root, dates, parquet_root, sql)
+
+
+def _stored_daily_tables(spark: SparkSession, parquet_root: str) -> dict[str, DataFrame]:
+    """The date-partitioned daily datasets, by table name, with the columns of
+    :func:`daily_tables`."""
+    return {
+        name: spark.read.schema(f"{group} string, {value} double, event_date date")
+        .parquet(f"{parquet_root}/{name}")
+        .select("event_date", group, value)
+        for name, (group, value) in _DAILY_COLUMNS.items()
+    }
 
 
 def read_daily_parquet(spark: SparkSession, parquet_root: str) -> DataFrame:
     """The date-partitioned daily datasets under ``parquet_root``, long form."""
-    schemas = {
-        ZONE_VOLUME_TABLE: "zone string, avg_vehicle_count double, event_date date",
-        ROAD_SPEED_TABLE: "road_id string, avg_speed_kmh double, event_date date",
-        ZONE_CONGESTION_TABLE: "zone string, avg_occupancy_rate double, event_date date",
-    }
-    return daily_long_form(
-        {
-            name: spark.read.schema(schema).parquet(f"{parquet_root}/{name}")
-            for name, schema in schemas.items()
-        }
-    )
+    return daily_long_form(_stored_daily_tables(spark, parquet_root))
 
 
 # --- hourly KPIs --------------------------------------------------------------------

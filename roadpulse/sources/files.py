@@ -2,11 +2,28 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from roadpulse.session import new_work_dir
 
 
+def path_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because its path does not exist."""
+    return "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error)
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet dataset at ``path``, or no rows where nothing was written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if not path_missing(error):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def write_parquet(df: DataFrame, path: str) -> None:
     """Replace an unpartitioned Parquet dataset at ``path``."""
     df.write.mode("overwrite").parquet(path)

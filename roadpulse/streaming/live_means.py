@@ -19,7 +19,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,6 +28,7 @@ from roadpulse import functions as RF
 from roadpulse.operators import means as M
 from roadpulse.operators import routing as RT
 from roadpulse.schema import ALL_ZONES
+from roadpulse.sources.files import read_or_empty
 
 BATCH_ID = "batch_id"
 
@@ -117,15 +117,6 @@ def _latest_per_key(rows: DataFrame, schema: StructType, keys: Sequence[str]) ->
     )
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if "PATH_NOT_FOUND" not in str(error):
-            raise
-        return spark.createDataFrame([], schema)
-
-
 def _with_batch(schema: StructType, column: str = BATCH_ID) -> StructType:
     return StructType([*schema.fields, StructField(column, IntegerType())])
 
@@ -135,21 +126,21 @@ SNAPSHOT_UPTO = "upto"
 
 def latest_snapshot(spark: SparkSession, snapshots: str) -> int | None:
     """Highest batch id covered by a snapshot under ``snapshots``, if any."""
-    found = _read_or_empty(spark, snapshots, StructType([StructField(SNAPSHOT_UPTO, IntegerType())]))
+    found = read_or_empty(spark, snapshots, StructType([StructField(SNAPSHOT_UPTO, IntegerType())]))
     return found.agg(F.max(SNAPSHOT_UPTO).alias("m")).first()["m"]
 
 
 def _current_rows(
     spark: SparkSession, changelog: str, schema: StructType, snapshots: str | None
 ) -> DataFrame:
-    rows = _read_or_empty(spark, changelog, _with_batch(schema))
+    rows = read_or_empty(spark, changelog, _with_batch(schema))
     if snapshots is None:
         return rows
     upto = latest_snapshot(spark, snapshots)
     if upto is None:
         return rows
     snapshot = (
-        _read_or_empty(spark, snapshots, _with_batch(schema, SNAPSHOT_UPTO))
+        read_or_empty(spark, snapshots, _with_batch(schema, SNAPSHOT_UPTO))
         .where(F.col(SNAPSHOT_UPTO) == upto)
         .withColumnRenamed(SNAPSHOT_UPTO, BATCH_ID)
     )

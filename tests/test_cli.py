@@ -56,6 +56,13 @@ def test_snapshot_command_covers_a_changelog(spark, scratch):
     keys = ["zone", "event_hour"]
     got = LIVE.read_changelog(spark, f"{scratch}/changelog", schema, keys, f"{scratch}/snap")
     assert got.count() == 6
+    publish_args = ["publish-means", "hourly", "--changelog", f"{scratch}/changelog", "--snapshots", f"{scratch}/snap"]
+    for _ in range(2):
+        assert cli.main([*publish_args, "--out", f"{scratch}/served"]) == 0
+        assert cli.main([*publish_args, "--table", "live_hourly_kpis"]) == 0
+    want = sorted(LIVE.hourly_kpis(got).collect(), key=repr)
+    assert sorted(spark.read.parquet(f"{scratch}/served").collect(), key=repr) == want
+    assert sorted(spark.table("live_hourly_kpis").collect(), key=repr) == want
 
 
 def test_reports_from_the_command_line_equal_the_operators(spark, scratch):

@@ -39,6 +39,24 @@ def data_files(path):
     ]
 
 
+def _same_rows(a, b):
+    return sorted(a.collect(), key=repr) == sorted(b.collect(), key=repr)
+
+
+def test_a_layer_without_batch_folders_can_be_read_and_compacted(spark, scratch):
+    lines = landed(spark).select(RF.encoded_reading().alias("value"), F.col("landed_date").alias("date"), "zone")
+    lines.write.partitionBy("date", "zone").text(f"{scratch}/old")
+    assert _same_rows(RAW.scan_raw_typed(spark, f"{scratch}/old"), readings(spark))
+    RAW.compact_raw(spark, f"{scratch}/old", f"{scratch}/new")
+    land_golden(spark, f"{scratch}/new")
+    assert RAW.scan_raw_typed(spark, f"{scratch}/new").count() == 18
+
+
+def test_scans_of_a_missing_layer_are_empty(spark, scratch):
+    assert RAW.scan_landed(spark, f"{scratch}/missing").count() == 0
+    assert RAW.dates_landed_since(spark, f"{scratch}/missing", dt.datetime(2024, 1, 1)) == []
+
+
 def test_landed_lines_scan_back_with_the_zone(spark, scratch):
     land_golden(spark, f"{scratch}/raw")
     back = RAW.scan_raw_typed(spark, f"{scratch}/raw")
@@ -85,6 +103,12 @@ def test_compaction_leaves_one_file_per_folder_or_the_fewest_under_a_cap(spark,
         for (d, z), n in counts.items():
             folder = f"{root}/date={d}/zone={z if z is not None else '__HIVE_DEFAULT_PARTITION__'}"
             assert len(data_files(folder)) == per_folder(n)
+    RAW.compact_raw(spark, src, f"{scratch}/day", dates=["2024-03-05"])
+    day = RAW.scan_landed(spark, f"{scratch}/day").drop("file_name")
+    assert _same_rows(day, before.where("landed_date = '2024-03-05'"))
+    # Readings can land in a compacted layer.
+    land_golden(spark, f"{scratch}/one")
+    assert RAW.scan_landed(spark, f"{scratch}/one").count() == 4 * 9
     assert len(data_files(src)) >= 3
     with pytest.raises(ValueError):
         RAW.compact_raw(spark, src, src)
@@ -166,11 +190,15 @@ def test_refreshing_days_landed_since_a_time_reads_only_those_days(spark, scratc
     )
     RAW.land_raw(late, raw)
     assert RAW.dates_landed_since(spark, raw, since) == ["2024-03-05"]
-    assert J.refresh_landed_since(spark, raw, since, root) == ["2024-03-05"]
+    db = SQL.create_catalog_database(spark, "recent_test", f"{scratch}/catalog")
+    serving = J.DailyTargets.sql_tables(db).sql
+    assert J.refresh_landed_since(spark, raw, since, root, serving) == ["2024-03-05"]
     after = J.read_daily_parquet(spark, root)
     assert sorted(after.where("event_date = DATE'2024-03-04'").collect(), key=repr) == sorted(before, key=repr)
     full = J.daily_long_form(J.daily_tables(J.daily_sums(RAW.scan_raw_typed(spark, raw))))
     assert sorted(after.collect(), key=repr) == sorted(full.collect(), key=repr)
+    served = J.daily_long_form({name: SQL.read_table(spark, t) for name, t in serving.items()})
+    assert sorted(served.collect(), key=repr) == sorted(full.collect(), key=repr)
     assert J.refresh_landed_since(spark, raw, dt.datetime.now(dt.timezone.utc) + dt.timedelta(days=1), root) == []
 
 
