@@ -1,24 +1,23 @@
 """A hierarchical Pitman-Yor language model over words, trained and applied at scale.
 
-Every context has a restaurant whose customers are the words seen in it and whose
-tables are customers of one shared parent; the parent draws on all words alike.  A
-context is the word before, hashed to one of ``CONTEXTS`` restaurants, so their number
-is fixed and rare words share one.  Gibbs sweeps seat the customers of every word anew,
-given the parent's current probabilities; the predictive probabilities of the sweeps
-after the first are averaged.
-
-Words are dealt to tasks by hash: all restaurants' customers for a word lie together,
-so a sweep needs only the number of tables per context from elsewhere.  Texts are scored
-where their words lie, too.  Words that make up a thousandth of the corpus or more, of
-which there are a thousand at most, would be too many for one task: their probabilities
-are sent to all tasks instead.
+Every context, which is the word before, has a restaurant of its own.  Its customers are
+the words seen in it, and its tables are customers of one shared parent; the parent draws
+on all words alike.  Gibbs sweeps seat the customers of every word anew, given the
+parent's current probabilities; the predictive probabilities of the sweeps after the
+first are averaged.
+
+Pairs of a context and a word are dealt to parts by a hash of both, and words by their own
+hash, so neither a frequent word nor a frequent context lies in one part.  In each sweep
+the pairs send their numbers of tables to the parts of their words, where they are added
+up per word and per context, and the sums are sent back.  Texts are scored in blocks that
+ask for each of their distinct words and pairs once.
 """
 
 from __future__ import annotations
 
 import pickle
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +27,8 @@ from pyspark.sql import functions as F
 
 from roadpulse.llm.common import LOWER, chunks, ship_package, stored, texts, utf8
 
-CONTEXTS = 1024
 SWEEPS = 4
 CONCENTRATION = 1.0
-FREQUENT = 1000  # words of at least 1 / FREQUENT of all tokens are scored everywhere
 _HELD_TOKENS = 1_500_000
 _END = b"\n"  # no word holds white space
 
@@ -51,26 +48,25 @@ def word_hashes(documents: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words)), sizes
 
 
-def _contexts(hashes: np.ndarray) -> np.ndarray:
-    """The restaurant of each token; a text begins as if after an end."""
-    before = np.empty_like(hashes)
-    before[1:] = hashes[:-1]
-    before[:1] = word_hashes([b""])[0]
-    return (before % np.uint64(CONTEXTS)).astype(np.uint16)
+def _pairs(words: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each word and its context."""
+    return words + contexts * np.uint64(0x9E3779B97F4A7C15)
 
 
-def _owner(hashes: np.ndarray, parts: int) -> np.ndarray:
-    """The part of the model that holds a word."""
-    return ((hashes >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
+def _dealt(hashes: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct hashes, part by part and sorted in each; the place of every given hash
+    among them; and where each part starts and the last one ends."""
+    own, place = np.unique(hashes, return_inverse=True)
+    owners = ((own >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
+    order = np.argsort(owners, kind="stable")
+    rank = np.empty_like(order)
+    rank[order] = np.arange(len(order))
+    return own[order], rank[place], np.searchsorted(owners[order], np.arange(parts + 1))
 
 
-def _groups(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Order that sorts by the keys, first key first, and where each group starts."""
-    order = np.lexsort(keys[::-1])
-    new = np.ones(len(order), bool)
-    if len(order):
-        new[1:] = np.logical_or.reduce([np.diff(k[order]) != 0 for k in keys])
-    return order, np.flatnonzero(new)
+def _small(numbers: np.ndarray) -> np.ndarray:
+    """Whole numbers in the smallest type that holds them all."""
+    return numbers.astype(np.min_scalar_type(int(numbers.max(initial=0))))
 
 
 def _seat(counts: np.ndarray, new_table: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
@@ -92,51 +88,84 @@ def _seat(counts: np.ndarray, new_table: np.ndarray, discount: float, rng: np.ra
 
 @dataclass
 class Totals:
-    """What a part of the model needs to know of the others after a sweep."""
+    """What all parts need to know of the parent after a sweep."""
 
-    tables: np.ndarray  # per context
-    parent_customers: float
-    parent_tables: float
+    customers: int
+    tables: int
 
 
 @dataclass
 class Model:
-    """What every task needs to know: a few numbers per context.  The words lie in a
-    table (part, state) of ``parts`` rows at most."""
+    """The numbers that every task needs.  All that grows with the words lies in a table."""
 
     parts: int
     tokens: int
     words: int
-    customers: np.ndarray
     discount: float
     parent_discount: float
-    sweeps: list[Totals]
+    sweeps: list[Totals] = field(default_factory=list)
+
+    def spare(self, after: Totals) -> float:
+        """The weight of a new table of the parent, for any word."""
+        return (CONCENTRATION + self.parent_discount * after.tables) / (self.words + 1)
 
     def parent(self, customers: np.ndarray, tables: np.ndarray, after: Totals) -> np.ndarray:
         """The parent's probability of words with so many customers and tables."""
-        spare = (CONCENTRATION + self.parent_discount * after.parent_tables) / (self.words + 1)
         kept = np.maximum(customers - self.parent_discount * tables, 0)
-        return (kept + spare) / (CONCENTRATION + after.parent_customers)
+        return (kept + self.spare(after)) / (CONCENTRATION + after.customers)
+
+
+# Rows that parts keep or send: ``data`` from part ``source`` for part ``part``.
+_ROWS = "part long, source long, data binary, sums array<long>, kind string"
+
+
+def _rows(rows: Iterable[tuple]) -> pa.Table:
+    """(kind, part, source, data, sums) as a table of ``_ROWS``."""
+    kinds, parts, sources, data, sums = list(zip(*rows, strict=True)) or [[]] * 5
+    return pa.table({
+        "part": pa.array(parts, pa.int64()), "source": pa.array(sources, pa.int64()),
+        "data": pa.array(map(pickle.dumps, data), pa.binary()),
+        "sums": pa.array([[int(n) for n in s] for s in sums], pa.list_(pa.int64())), "kind": pa.array(kinds, pa.string()),
+    })
+
+
+def _loaded(table: pa.Table) -> list:
+    """The data of all rows, by source."""
+    return [pickle.loads(d.as_py()) for d in table.sort_by("source").column("data")]
+
+
+def _joined(found: list[tuple]) -> list[np.ndarray]:
+    return [np.concatenate(x) for x in zip(*found, strict=True)]
+
+
+def _of(rows: DataFrame, kind: str) -> DataFrame:
+    return rows.where(F.col("kind") == kind)
+
+
+def _sums(rows: DataFrame, size: int) -> list[int]:
+    found = rows.agg(*(F.sum(F.col("sums")[i]) for i in range(size))).first()
+    return [n or 0 for n in found]
 
 
 def _count(docs: DataFrame, parts: int) -> DataFrame:
-    """(part, state): how often each word was seen in each context, sorted by word."""
+    """How often each word was seen in each context: a row ``cells`` per part, and rows
+    ``asks`` that tell the parts of the words."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []
 
         def flush() -> pa.RecordBatch:
-            words, contexts = (np.concatenate(x) for x in zip(*held, strict=True))
-            # A hash of both; equal pairs are neighbours after one sort.
-            pairs = words * np.uint64(0x9E3779B97F4A7C15) ^ (contexts.astype(np.uint64) << np.uint64(17))
-            _, first, counts = np.unique(pairs, return_index=True, return_counts=True)
-            words, contexts = words[first], contexts[first]
-            owners = _owner(words, parts)
+            words, contexts = _joined(held)
+            pairs, place, cuts = _dealt(_pairs(words, contexts), parts)
+            counts, first = np.bincount(place, minlength=len(pairs)), np.empty(len(pairs), np.int64)
+            first[place] = np.arange(len(place))
             rows = []
-            for part in np.unique(owners):
-                mine = np.flatnonzero(owners == part)
-                mine = mine[np.argsort(words[mine])]
-                rows.append((int(part), pickle.dumps((words[mine], contexts[mine], counts[mine].astype(np.uint32)))))
+            for part in np.flatnonzero(np.diff(cuts)):
+                mine = slice(cuts[part], cuts[part + 1])
+                order = np.argsort(words[first[mine]])
+                at = first[mine][order]
+                own, runs = np.unique(words[at], return_counts=True)
+                rows.append((int(part), pickle.dumps((own, _small(runs), contexts[at], _small(counts[mine][order])))))
             return pa.RecordBatch.from_arrays(
                 [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary())],
                 names=["part", "counts"],
@@ -146,7 +175,7 @@ def _count(docs: DataFrame, parts: int) -> DataFrame:
         for batch in batches:
             for rows in chunks(batch):
                 hashes, _ = word_hashes(utf8(rows.column("text")))
-                held.append((hashes, _contexts(hashes)))
+                held.append((hashes, np.roll(hashes, 1)))  # the last token is an end, so a text begins after one
                 size += len(hashes)
                 if size > _HELD_TOKENS:
                     yield flush()
@@ -155,41 +184,50 @@ def _count(docs: DataFrame, parts: int) -> DataFrame:
             yield flush()
 
     def merge(table: pa.Table) -> pa.Table:
+        me = table.column("part")[0].as_py()
         found = [pickle.loads(c.as_py()) for c in table.column("counts")]
-        words, contexts, counts = (np.concatenate(x) for x in zip(*found, strict=True))
-        order, first = _groups(words, contexts)
-        counts = np.add.reduceat(counts[order].astype(np.int64), first)
-        words, contexts = words[order][first], contexts[order][first]
-        own, starts = np.unique(words, return_index=True)
-        per_word = np.diff(np.append(starts, len(words)))
-        state = {
-            "words": own, "starts": starts, "contexts": contexts, "counts": counts,
-            "tables": np.zeros(len(counts)), "parent": [(per_word.astype(float), np.ones(len(own)))],
-        }
-        return pa.table({
-            "part": table.column("part")[:1], "state": pa.array([pickle.dumps(state)], pa.binary()),
-            "words": [len(own)], "cells": [np.bincount(contexts, minlength=CONTEXTS).tolist()],
-            "customers": [np.bincount(contexts, counts, CONTEXTS).astype(np.int64).tolist()],
-            "once": [[int((counts == n).sum()) for n in (1, 2)] + [int((per_word == n).sum()) for n in (1, 2)]],
-        })
-
-    schema = "part long, state binary, words long, cells array<long>, customers array<long>, once array<long>"
-    counted = texts(docs).mapInArrow(tally, "part long, counts binary").groupBy("part").applyInArrow(merge, schema)
-    return stored(counted, "word-counts")
-
-
-def _summed(rows: DataFrame, column: str, size: int) -> np.ndarray:
-    """Element-wise sum of an array column.  Tasks add up what they read, eight tasks
-    add up those sums, and eight rows at most reach the driver."""
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(size)
-        for batch in batches:
-            sums += batch.column(0).flatten().to_numpy(False).reshape(-1, size).sum(0)
-        yield pa.RecordBatch.from_pydict({"sums": [sums.tolist()]})
-
-    sums = rows.select(column).mapInArrow(add, "sums array<double>").repartition(8)
-    return np.sum([np.zeros(size), *(r.sums for r in sums.mapInArrow(add, "sums array<double>").collect())], axis=0)
+        words, contexts, counts = _joined([(np.repeat(own, runs), c, n) for own, runs, c, n in found])
+        _, first, place = np.unique(_pairs(words, contexts), return_index=True, return_inverse=True)
+        counts = np.bincount(place, counts).astype(np.int64)
+        known, index, cuts = _dealt(np.concatenate([words[first], contexts[first]]), parts)
+        word, context = index[: len(first)].astype(np.uint32), index[len(first) :].astype(np.uint32)
+        sums = [np.bincount(i, n, len(known)).astype(np.int64) for n in (counts, None) for i in (word, context)]
+        once = [counts.sum(), (counts == 1).sum(), (counts == 2).sum()]
+        rows = [("cells", me, me, (known, cuts, word, context, _small(counts)), once)]
+        for part in np.flatnonzero(np.diff(cuts)):
+            mine = slice(cuts[part], cuts[part + 1])
+            rows.append(("asks", part, me, (known[mine], *(_small(s[mine]) for s in sums)), []))
+        return _rows(rows)
+
+    counted = texts(docs).mapInArrow(tally, "part long, counts binary").groupBy("part").applyInArrow(merge, _ROWS)
+    return stored(counted, "word-counts", ["kind"])
+
+
+def _answers(me: int, place: np.ndarray, sources: list[int], ends: np.ndarray, *values: np.ndarray) -> list[tuple]:
+    """Rows that tell every source the values of the words it holds."""
+    return [
+        ("answers", source, me, tuple(_small(v[at]) for v in values), [])
+        for source, at in zip(sources, np.split(place, ends[:-1]), strict=True)
+    ]
+
+
+def _meet(asks: DataFrame) -> DataFrame:
+    """A row ``words`` per part with the counts of its words, and the first ``answers``,
+    as if each word had one table in each of its contexts and one in the parent."""
+
+    def meet(table: pa.Table) -> pa.Table:
+        me, found = table.column("part")[0].as_py(), _loaded(table)
+        sources, ends = sorted(table.column("source").to_pylist()), np.cumsum([len(f[0]) for f in found])
+        hashes, *sums = _joined(found)
+        own, place = np.unique(hashes, return_inverse=True)
+        place = place.astype(np.uint32)
+        counts, customers, cells, tables = (np.bincount(place, s).astype(np.int64) for s in sums)
+        numbers = [len(own), cells.sum(), (cells == 1).sum(), (cells == 2).sum()]
+        state = (own, place, sources, ends, _small(counts), _small(customers))
+        answers = _answers(me, place, sources, ends, cells, np.ones_like(cells), tables)
+        return _rows([("words", me, me, state, numbers), *answers])
+
+    return stored(asks.groupBy("part").applyInArrow(meet, _ROWS), "words", ["kind"])
 
 
 def _discount(once: float, twice: float) -> float:
@@ -203,101 +241,85 @@ def train(docs: DataFrame, sweeps: int = SWEEPS, seed: int = 7) -> tuple[Model,
     spark = docs.sparkSession
     ship_package(spark)
     parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // 2)
-    state = _count(docs, parts)
-    once = _summed(state, "once", 4)
-    customers, cells = _summed(state, "customers", CONTEXTS), _summed(state, "cells", CONTEXTS)
-    words = state.agg(F.sum("words")).first()[0] or 0
-    model = Model(
-        parts, int(customers.sum()), words, customers, _discount(*once[:2]), _discount(*once[2:]),
-        [Totals(cells, cells.sum(), words)],
-    )
+    counted = _count(docs, parts)
+    cells = _of(counted, "cells")
+    met = _meet(_of(counted, "asks"))
+    words, answers = _of(met, "words"), _of(met, "answers")
+    tokens, *once = _sums(cells, 3)
+    kinds, pairs, *once_in_parent = _sums(words, 4)
+    model = Model(parts, tokens, kinds, _discount(*once), _discount(*once_in_parent))
+    before, samples = Totals(pairs, kinds), []
     for sweep in range(sweeps):
-        before = model.sweeps[-1]
-
-        def seat(
-            batches: Iterator[pa.RecordBatch], model=model, before=before, sweep=sweep
-        ) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for part, data in zip(batch.column("part").to_pylist(), batch.column("state"), strict=True):
-                    own = pickle.loads(data.as_py())
-                    rng = np.random.default_rng([seed, sweep, part])
-                    parent = model.parent(*own["parent"][-1], before)
-                    per_word = np.diff(np.append(own["starts"], len(own["counts"])))
-                    weight = CONCENTRATION + model.discount * before.tables[own["contexts"]]
-                    tables = _seat(own["counts"], weight * np.repeat(parent, per_word), model.discount, rng)
-                    seated = np.add.reduceat(tables, own["starts"])
-                    spare = (CONCENTRATION + model.parent_discount * before.parent_tables) / (model.words + 1)
-                    upper = _seat(seated, np.full(len(seated), spare), model.parent_discount, rng)
-                    # The first sweep only moves away from the start.
-                    own["parent"] = [*(own["parent"] if sweep > 1 else []), (seated, upper)]
-                    own["tables"] = tables + (own["tables"] if sweep > 1 else 0)
-                    sums = np.bincount(own["contexts"], tables, CONTEXTS).astype(np.int64)
-                    yield pa.RecordBatch.from_pydict({
-                        "part": [part], "state": [pickle.dumps(own)], "tables": [sums.tolist()],
-                        "parent_tables": [int(upper.sum())],
-                    })
-
-        schema = "part long, state binary, tables array<long>, parent_tables long"
-        state = stored(state.select("part", "state").mapInArrow(seat, schema), "seating")
-        tables = _summed(state, "tables", CONTEXTS)
-        upper = state.agg(F.sum("parent_tables")).first()[0] or 0
-        model.sweeps = [*(model.sweeps if sweep > 1 else []), Totals(tables, tables.sum(), upper)]
-    return model, state.select("part", "state")
-
-
-def _log_probabilities(model: Model, own: dict, word: np.ndarray, context: np.ndarray) -> np.ndarray:
-    """log10 of the averaged probability of words (-1: never seen) after contexts."""
-    seen, samples = word >= 0, len(model.sweeps)
-    total = np.zeros(len(word))
-    if "cells" not in own:  # worked out once for all the texts that ask
-        per_word = np.diff(np.append(own["starts"], len(own["counts"])))
-        own["cells"] = np.repeat(np.arange(len(per_word)), per_word) * CONTEXTS + own["contexts"]
-        own["parents"] = [
-            model.parent(np.append(customers, 0), np.append(tables, 0), after)  # last: a word never seen
-            for (customers, tables), after in zip(own["parent"], model.sweeps, strict=True)
-        ]
-    for parent, after in zip(own["parents"], model.sweeps, strict=True):
-        total += (CONCENTRATION + model.discount * after.tables[context]) * parent[word] / samples
-    cells = own["cells"]
-    if len(cells):
-        wanted = word * CONTEXTS + context
-        place = np.minimum(np.searchsorted(cells, wanted), len(cells) - 1)
-        known = seen & (cells[place] == wanted)
-        place = place[known]
-        total[known] += np.maximum(own["counts"][place] - model.discount * own["tables"][place] / samples, 0)
-    return np.log10(total / (CONCENTRATION + model.customers[context]))
-
-
-def _nothing(model: Model) -> dict:
-    """The state of a part without words."""
-    none = np.zeros(0)
-    return {
-        "words": np.zeros(0, np.uint64), "starts": np.zeros(0, np.int64), "contexts": np.zeros(0, np.int64),
-        "counts": none, "tables": none, "parent": [(none, none)] * len(model.sweeps),
-    }
-
-
-def _frequent(model: Model, words: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes, counts and log probabilities in every context of the frequent words."""
-
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for data in batch.column("state"):
-                own = pickle.loads(data.as_py())
-                counts = np.add.reduceat(own["counts"], own["starts"])
-                for i in np.flatnonzero(counts * FREQUENT >= model.tokens):
-                    logs = _log_probabilities(model, own, np.full(CONTEXTS, i), np.arange(CONTEXTS))
-                    yield pa.RecordBatch.from_pydict({
-                        "word": [int(own["words"][i].astype(np.int64))], "count": [int(counts[i])],
-                        "logs": [logs.astype(np.float32).tobytes()],
-                    })
-
-    rows = words.mapInArrow(find, "word long, count long, logs binary").collect()
-    rows.sort(key=lambda r: r.word % (1 << 64))
-    return (
-        np.array([r.word for r in rows], np.int64).view(np.uint64), np.array([r["count"] for r in rows], np.int64),
-        np.array([np.frombuffer(r.logs, np.float32) for r in rows], np.float32).reshape(-1, CONTEXTS),
-    )
+
+        def seat(own: pa.Table, told: pa.Table, *, before=before, sweep=sweep) -> pa.Table:
+            me = own.column("part")[0].as_py()
+            (known, cuts, word, context, counts), = _loaded(own)
+            customers, upper, tables = _joined(_loaded(told))
+            weight = (CONCENTRATION + model.discount * tables)[context] * model.parent(customers, upper, before)[word]
+            seated = _seat(counts.astype(np.int64), weight, model.discount, np.random.default_rng([seed, sweep, 0, me]))
+            sums = [np.bincount(i, seated, len(known)).astype(np.int64) for i in (word, context)]
+            rows = [("seating", me, sweep, _small(seated), [])]
+            for part in np.flatnonzero(np.diff(cuts)):
+                rows.append(("tables", part, me, tuple(_small(s[cuts[part] : cuts[part + 1]]) for s in sums), []))
+            return _rows(rows)
+
+        def gather(own: pa.Table, told: pa.Table, *, before=before, sweep=sweep) -> pa.Table:
+            me = own.column("part")[0].as_py()
+            (hashes, place, sources, ends, *_), = _loaded(own)
+            customers, tables = (np.bincount(place, s, len(hashes)).astype(np.int64) for s in _joined(_loaded(told)))
+            spare, rng = np.full(len(hashes), model.spare(before)), np.random.default_rng([seed, sweep, 1, me])
+            upper = _seat(customers, spare, model.parent_discount, rng).astype(np.int64)
+            sample = ("sample", me, sweep, (customers, upper, tables), [customers.sum(), upper.sum()])
+            return _rows([sample, *_answers(me, place, sources, ends, customers, upper, tables)])
+
+        seated = cells.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(seat, _ROWS)
+        seated = stored(seated, "seating", ["kind"])
+        gathered = words.groupBy("part").cogroup(_of(seated, "tables").groupBy("part")).applyInArrow(gather, _ROWS)
+        gathered = stored(gathered, "tables", ["kind"])
+        answers, sample = _of(gathered, "answers"), _of(gathered, "sample")
+        before = Totals(*_sums(sample, 2))
+        if sweep == 1:  # the first sweep only moves away from the start
+            model.sweeps, samples = [], []
+        model.sweeps.append(before)
+        samples += [_of(seated, "seating"), sample]
+    state = cells.unionByName(words)
+    for rows in samples:
+        state = state.unionByName(rows)
+    return model, state.select("part", "source", "kind", "data")
+
+
+class _Part:
+    """The words and pairs of one part of the model, ready to be looked up.  The last row
+    of each column of values is for what was never seen."""
+
+    def __init__(self, model: Model, rows: pa.Table):
+        found: dict[str, list] = {"cells": [], "words": [], "seating": [], "sample": []}
+        for row in rows.sort_by("source").to_pylist():
+            found[row["kind"]].append(pickle.loads(row["data"]))
+        self.words = self.pairs = np.zeros(0, np.uint64)
+        self.counts, kept, customers = np.zeros(1, np.int64), np.zeros(0), np.zeros(1)
+        samples = [[np.zeros(1)] * 3] * len(model.sweeps)
+        if found["words"]:
+            self.words, *_, counts, customers = found["words"][0]
+            self.counts, customers = np.append(counts.astype(np.int64), 0), np.append(customers.astype(float), 0)
+            samples = [[np.append(x, 0) for x in s] for s in found["sample"]]
+        if found["cells"]:
+            known, _, word, context, counts = found["cells"][0]
+            self.pairs = _pairs(known[word], known[context])
+            kept = np.maximum(counts - model.discount * np.mean(found["seating"], axis=0), 0)
+        self.kept = np.append(kept, 0).astype(np.float32)
+        both = list(zip(samples, model.sweeps, strict=True))
+        share = 1 / (CONCENTRATION + customers)
+        self.values = np.column_stack([
+            *(model.parent(c, t, after) for (c, t, _), after in both),
+            *((CONCENTRATION + model.discount * tables) * share for (_, _, tables), _ in both), share,
+        ]).astype(np.float32)
+
+    @staticmethod
+    def places(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """Where the wanted hashes are; behind the last one if nowhere."""
+        at = np.searchsorted(known, wanted)
+        return np.where(np.append(known, 0)[at] == wanted, at, len(known)) if len(known) else np.zeros_like(at)
 
 
 SCORE_SCHEMA = "doc_id long, n_tokens long, n_known long, base_score double, score double"
@@ -311,7 +333,6 @@ def score(docs: DataFrame, model: Model, model_words: DataFrame) -> DataFrame:
     perplexity is 10 ** (-score / n_tokens).  Each row is a text of its own; an
     empty table gives no rows."""
     ship_package(docs.sparkSession)
-    frequent, frequent_counts, frequent_logs = _frequent(model, model_words)
     floor = np.log10(model.tokens + model.words + 1)
     names = [x.split()[0] for x in SCORE_SCHEMA.split(", ")]
 
@@ -319,66 +340,49 @@ def score(docs: DataFrame, model: Model, model_words: DataFrame) -> DataFrame:
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
             for rows in chunks(batch):
+                hashes, sizes = word_hashes(utf8(rows.column("text")))
+                words, index, word_cuts = _dealt(hashes, model.parts)
+                pairs, _, pair_cuts = _dealt(_pairs(hashes, np.roll(hashes, 1)), model.parts)
                 ids = rows.column("doc_id").to_numpy(False)
-                words, sizes = word_hashes(utf8(rows.column("text")))
-                contexts, doc = _contexts(words), np.repeat(np.arange(len(ids), dtype=np.uint32), sizes)
-                done = [sizes, np.zeros(len(ids)), np.zeros(len(ids)), np.zeros(len(ids))]
-                if len(frequent):
-                    at = np.minimum(np.searchsorted(frequent, words), len(frequent) - 1)
-                    here = frequent[at] == words
-                    at, there = at[here], doc[here]
-                    done[1] = np.bincount(there, minlength=len(ids)).astype(float)
-                    done[2] = np.bincount(there, np.log10(frequent_counts[at] + 1) - floor, len(ids))
-                    done[3] = np.bincount(there, frequent_logs[at, contexts[here]], len(ids))
-                    words, contexts, doc = words[~here], contexts[~here], doc[~here]
-                owners = _owner(words, model.parts)
-                order = np.lexsort((words, owners))
-                cuts = np.searchsorted(owners[order], np.arange(model.parts + 1))
-                out = [(block % model.parts, pickle.dumps((ids, *done)))]
-                for part in range(model.parts):
-                    mine = order[cuts[part] : cuts[part + 1]]
-                    if len(mine):
-                        own, sizes_ = np.unique(words[mine], return_counts=True)
-                        out.append((part, pickle.dumps((own, sizes_.astype(np.uint32), contexts[mine], doc[mine]))))
+                out = [(block % model.parts, -1, pickle.dumps((ids, sizes, words, _small(index))))]
+                for part in np.flatnonzero(np.diff(word_cuts) + np.diff(pair_cuts)):
+                    asked = (c[cuts[part] : cuts[part + 1]] for c, cuts in ((words, word_cuts), (pairs, pair_cuts)))
+                    out.append((int(part), int(part), pickle.dumps(tuple(asked))))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([o[0] for o in out], pa.int64()), pa.array([block] * len(out), pa.int64()),
-                     pa.array([o[1] for o in out], pa.binary())],
-                    names=["part", "block", "tokens"],
+                     pa.array([o[1] for o in out], pa.int64()), pa.array([o[2] for o in out], pa.binary())],
+                    names=["part", "block", "source", "data"],
                 )
                 block += 1
 
-    def add(model_rows: pa.Table, token_rows: pa.Table) -> pa.Table:
-        own = pickle.loads(model_rows.column("state")[0].as_py()) if model_rows.num_rows else _nothing(model)
-        totals = np.add.reduceat(own["counts"], own["starts"]) if len(own["words"]) else np.zeros(0)
-        out = []
-        for data in token_rows.column("tokens"):
-            found = pickle.loads(data.as_py())
-            if len(found) == 5:  # a block's documents, with what is already known of them
+    def answer(model_rows: pa.Table, asked: pa.Table) -> pa.Table:
+        part, out = _Part(model, model_rows), []
+        for source, data in zip(asked.column("source").to_pylist(), asked.column("data"), strict=True):
+            if source < 0:  # a block's documents
                 out.append(data.as_py())
                 continue
-            words, runs, contexts, doc = found
-            place = np.full(len(words), -1)
-            if len(own["words"]):
-                at = np.minimum(np.searchsorted(own["words"], words), len(own["words"]) - 1)
-                place = np.where(own["words"][at] == words, at, -1)
-            counts = np.where(place >= 0, np.append(totals, 0)[place], 0)
-            place, counts = np.repeat(place, runs), np.repeat(counts, runs)
-            logs = _log_probabilities(model, own, place, contexts.astype(np.int64))
-            some, doc = np.unique(doc, return_inverse=True)
-            out.append(pickle.dumps((
-                some, np.bincount(doc, counts > 0), np.bincount(doc, np.log10(counts + 1) - floor),
-                np.bincount(doc, logs),
-            )))
-        return pa.table({"block": token_rows.column("block"), "sums": pa.array(out, pa.binary())})
+            words, pairs = pickle.loads(data.as_py())
+            at = part.places(part.words, words)
+            kept = part.kept[part.places(part.pairs, pairs)]
+            out.append(pickle.dumps((part.counts[at], part.values[at], kept)))
+        return pa.table({
+            "block": asked.column("block"), "source": asked.column("source"), "data": pa.array(out, pa.binary()),
+        })
 
     def total(table: pa.Table) -> pa.Table:
-        found = [pickle.loads(s.as_py()) for s in table.column("sums")]
-        ids, sizes, *sums = next(f for f in found if len(f) == 5)
-        for some, *parts in (f for f in found if len(f) == 4):
-            for whole, part in zip(sums, parts, strict=True):
-                whole[some] += part
-        return pa.table([ids, sizes, sums[0].astype(np.int64), *sums[1:]], names=names)
-
-    dealt = texts(docs).mapInArrow(deal, "part long, block long, tokens binary").groupBy("part")
-    scored = model_words.groupBy("part").cogroup(dealt).applyInArrow(add, "block long, sums binary")
-    return scored.groupBy("block").applyInArrow(total, SCORE_SCHEMA)
+        (ids, sizes, words, index), *told = _loaded(table)
+        counts, values, kept = _joined(told)
+        before, samples = np.roll(index, 1), len(model.sweeps)
+        _, pair, _ = _dealt(_pairs(words[index], words[before]), model.parts)
+        chances = np.zeros(len(index))
+        for i in range(samples):
+            chances += values[index, i].astype(float) * values[before, samples + i]
+        chances = chances / samples + kept[pair] * values[before, -1].astype(float)
+        starts = np.cumsum(sizes) - sizes  # every text has an end token at least
+        known, single = (counts > 0).astype(np.int64), np.log10(counts + 1) - floor
+        sums = [np.add.reduceat(x, starts) for x in (known[index], single[index], np.log10(chances))]
+        return pa.table([ids, sizes, *sums], names=names)
+
+    dealt = texts(docs).mapInArrow(deal, "part long, block long, source long, data binary").groupBy("part")
+    told = model_words.groupBy("part").cogroup(dealt).applyInArrow(answer, "block long, source long, data binary")
+    return told.groupBy("block").applyInArrow(total, SCORE_SCHEMA)
