@@ -172,7 +172,7 @@ class Tagger:
         return row
 
     def spans(self, text: str) -> list[tuple[int, int]]:
-        """(start, end) of the secrets the field finds in a text."""
+        """(start, end) of the secrets the field finds in a text, each within one word."""
         words = _split(text)
         if not words:
             return []
@@ -191,17 +191,18 @@ class Tagger:
         if (tags == OUTSIDE).all():
             return []
         found: list[tuple[int, int]] = []
-        open_ = False
+        open_, short = False, []  # short words count where the same secret goes on behind them
         for tag, m in zip(tags, _WORD.finditer(text), strict=True):
             if tag == OUTSIDE:
-                open_ = False
+                open_, short = False, []
                 continue
             value = list(_VALUE.finditer(text, m.start() + _name_length(m[0]), m.end()))
-            if value and tag == INSIDE and open_:
-                found[-1] = (found[-1][0], value[-1].end())
-            elif value:
+            if value:
+                found += short if tag == INSIDE else []
                 found.append((value[0].start(), value[-1].end()))
-                open_ = True
+                open_, short = True, []
+            elif open_:
+                short.append(m.span())
         return found
 
 
@@ -334,13 +335,20 @@ def _expected(scores: np.ndarray, moves: np.ndarray, real: np.ndarray) -> tuple[
 
 
 def all_spans(text: str, tagger: Tagger | None) -> list[tuple[int, int, int]]:
-    """(start, kind, end) of the pattern spans and of tagged ones apart from them."""
+    """(start, kind, end) of the pattern spans, and of what the field tags besides them.
+
+    Where a pattern covers a part of a tagged span, the rest is a span of its own, unless
+    it is nothing but marks."""
     spans = [(start, kind, end) for start, kind, end, _ in pattern_spans(text)]
-    if tagger:
-        for start, end in tagger.spans(text):
-            if not any(s < end and start < e for s, _, e in spans):
-                spans.append((start, len(KINDS) - 1, end))
-    return sorted(spans)
+    rest = []
+    for start, end in tagger.spans(text) if tagger else []:
+        for s, _, e in spans:
+            if s < end and start < e:
+                rest.append((start, s))
+                start = e
+        rest.append((start, end))
+    tagged = [(s, len(KINDS) - 1, e) for s, e in rest if any(map(str.isalnum, text[s:e]))]
+    return sorted(spans + tagged)
 
 
 SPANS_SCHEMA = "doc_id long, spans array<struct<kind: string, start: long, end: long>>"
@@ -350,7 +358,7 @@ def find_secrets(docs: DataFrame, field: Field | None) -> DataFrame:
     """(doc_id, spans) of every document: kind, start and end in code points, by start.
 
     ``docs`` needs ``doc_id`` and ``text``; null counts as empty and has no spans.  Kind
-    ``tagged`` marks spans that only the field found.  An empty table gives no rows."""
+    ``tagged`` marks spans, or the rest of spans, that only the field found.  An empty table gives no rows."""
     ship_package(docs.sparkSession)
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
