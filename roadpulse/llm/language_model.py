@@ -64,6 +64,16 @@ def _dealt(hashes: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.n
     return own[order], rank[place], np.searchsorted(owners[order], np.arange(parts + 1))
 
 
+def _packed(data: object) -> bytes:
+    """Compressed, as most numbers are small; the length comes first."""
+    plain = pickle.dumps(data)
+    return len(plain).to_bytes(8, "little") + pa.compress(plain, "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes) -> object:
+    return pickle.loads(pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True))
+
+
 def _small(numbers: np.ndarray) -> np.ndarray:
     """Whole numbers in the smallest type that holds them all."""
     return numbers.astype(np.min_scalar_type(int(numbers.max(initial=0))))
@@ -124,14 +134,14 @@ def _rows(rows: Iterable[tuple]) -> pa.Table:
     kinds, parts, sources, data, sums = list(zip(*rows, strict=True)) or [[]] * 5
     return pa.table({
         "part": pa.array(parts, pa.int64()), "source": pa.array(sources, pa.int64()),
-        "data": pa.array(map(pickle.dumps, data), pa.binary()),
+        "data": pa.array(map(_packed, data), pa.binary()),
         "sums": pa.array([[int(n) for n in s] for s in sums], pa.list_(pa.int64())), "kind": pa.array(kinds, pa.string()),
     })
 
 
 def _loaded(table: pa.Table) -> list:
     """The data of all rows, by source."""
-    return [pickle.loads(d.as_py()) for d in table.sort_by("source").column("data")]
+    return [_unpacked(d.as_py()) for d in table.sort_by("source").column("data")]
 
 
 def _joined(found: list[tuple]) -> list[np.ndarray]:
@@ -165,7 +175,7 @@ def _count(docs: DataFrame, parts: int) -> DataFrame:
                 order = np.argsort(words[first[mine]])
                 at = first[mine][order]
                 own, runs = np.unique(words[at], return_counts=True)
-                rows.append((int(part), pickle.dumps((own, _small(runs), contexts[at], _small(counts[mine][order])))))
+                rows.append((int(part), _packed((own, _small(runs), contexts[at], _small(counts[mine][order])))))
             return pa.RecordBatch.from_arrays(
                 [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary())],
                 names=["part", "counts"],
@@ -185,7 +195,7 @@ def _count(docs: DataFrame, parts: int) -> DataFrame:
 
     def merge(table: pa.Table) -> pa.Table:
         me = table.column("part")[0].as_py()
-        found = [pickle.loads(c.as_py()) for c in table.column("counts")]
+        found = [_unpacked(c.as_py()) for c in table.column("counts")]
         words, contexts, counts = _joined([(np.repeat(own, runs), c, n) for own, runs, c, n in found])
         _, first, place = np.unique(_pairs(words, contexts), return_index=True, return_inverse=True)
         counts = np.bincount(place, counts).astype(np.int64)
@@ -295,7 +305,7 @@ class _Part:
     def __init__(self, model: Model, rows: pa.Table):
         found: dict[str, list] = {"cells": [], "words": [], "seating": [], "sample": []}
         for row in rows.sort_by("source").to_pylist():
-            found[row["kind"]].append(pickle.loads(row["data"]))
+            found[row["kind"]].append(_unpacked(row["data"]))
         self.words = self.pairs = np.zeros(0, np.uint64)
         self.counts, kept, customers = np.zeros(1, np.int64), np.zeros(0), np.zeros(1)
         samples = [[np.zeros(1)] * 3] * len(model.sweeps)
@@ -344,10 +354,10 @@ def score(docs: DataFrame, model: Model, model_words: DataFrame) -> DataFrame:
                 words, index, word_cuts = _dealt(hashes, model.parts)
                 pairs, _, pair_cuts = _dealt(_pairs(hashes, np.roll(hashes, 1)), model.parts)
                 ids = rows.column("doc_id").to_numpy(False)
-                out = [(block % model.parts, -1, pickle.dumps((ids, sizes, words, _small(index))))]
+                out = [(block % model.parts, -1, _packed((ids, sizes, words, _small(index))))]
                 for part in np.flatnonzero(np.diff(word_cuts) + np.diff(pair_cuts)):
                     asked = (c[cuts[part] : cuts[part + 1]] for c, cuts in ((words, word_cuts), (pairs, pair_cuts)))
-                    out.append((int(part), int(part), pickle.dumps(tuple(asked))))
+                    out.append((int(part), int(part), _packed(tuple(asked))))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([o[0] for o in out], pa.int64()), pa.array([block] * len(out), pa.int64()),
                      pa.array([o[1] for o in out], pa.int64()), pa.array([o[2] for o in out], pa.binary())],
@@ -361,10 +371,10 @@ def score(docs: DataFrame, model: Model, model_words: DataFrame) -> DataFrame:
             if source < 0:  # a block's documents
                 out.append(data.as_py())
                 continue
-            words, pairs = pickle.loads(data.as_py())
+            words, pairs = _unpacked(data.as_py())
             at = part.places(part.words, words)
             kept = part.kept[part.places(part.pairs, pairs)]
-            out.append(pickle.dumps((part.counts[at], part.values[at], kept)))
+            out.append(_packed((part.counts[at], np.asfortranarray(part.values[at]), kept)))
         return pa.table({
             "block": asked.column("block"), "source": asked.column("source"), "data": pa.array(out, pa.binary()),
         })
