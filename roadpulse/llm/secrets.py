@@ -243,7 +243,7 @@ def examples(text: str) -> Iterator[tuple[bool, list[str], list[int], int, int]]
 
 
 def training_examples(docs: DataFrame) -> list[tuple]:
-    """At most ``TRAINING_WINDOWS`` windows with and as many without a secret."""
+    """At most ``TRAINING_WINDOWS`` different windows with and as many without a secret."""
     ship_package(docs.sparkSession)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -258,10 +258,13 @@ def training_examples(docs: DataFrame) -> list[tuple]:
                 )
 
     schema = "secret boolean, words array<string>, tags array<long>, n_words long, n_odd long"
-    found = stored(texts(docs).mapInArrow(find, schema), "windows").withColumn("place", F.xxhash64("words"))
+    found = stored(texts(docs).mapInArrow(find, schema), "windows")
+    # Copies lie side by side in the order below and could fill the sample.
+    found = found.groupBy("secret", "words", "tags").agg(F.min(F.struct("n_words", "n_odd")).alias("file"))
+    found = found.select("secret", "words", "tags", "file.*", F.xxhash64("words").alias("place"))
     rows = []
     for part in (found.where("secret"), found.where("NOT secret")):
-        rows += part.orderBy("place").limit(TRAINING_WINDOWS).collect()
+        rows += part.orderBy("place", "tags").limit(TRAINING_WINDOWS).collect()
     return [(r.words, r.tags, r.n_words, r.n_odd) for r in rows]
 
 
