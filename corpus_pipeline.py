@@ -18,9 +18,6 @@ from roadpulse.llm.byte_bpe import default_tokenizer
 from roadpulse.llm.common import stored
 from roadpulse.sources.tables import table_path
 
-# A document stays unless it is more likely to be of low quality than not.
-LEAST_QUALITY = 0.5
-
 
 def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose doc_id is in ``kept``."""
@@ -32,7 +29,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
     measured = stored(quality.document_statistics(docs), "statistics")
     labels = spark.read.parquet(table_path(tables_dir, "labels"))
     scores = quality.score(measured, quality.fit(measured, labels))
-    return _only(docs, scores.where(F.col("score") >= LEAST_QUALITY))
+    return _only(docs, scores.where(F.col("score") >= quality.THRESHOLD))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
