@@ -8,6 +8,7 @@ Cholesky factor that is worked out once per class.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -34,10 +35,10 @@ _classes: list[np.ndarray] = []
 
 
 def _character_classes() -> np.ndarray:
-    """The class of every character up to U+FFFF; built once per process."""
+    """The class of every character; built once per process."""
     if not _classes:
-        table = np.zeros(1 << 16, np.uint8)
-        for code in range(1 << 16):
+        table = np.zeros(sys.maxunicode + 1, np.uint8)
+        for code in range(len(table)):
             kind = unicodedata.category(chr(code))
             if kind == "Lu":
                 table[code] = _UPPER
@@ -60,7 +61,7 @@ def statistics(text: str) -> np.ndarray:
     words = text.split()
     n, chars = len(words), max(len(text), 1)
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-    seen = np.bincount(_character_classes()[np.minimum(codes, 0xFFFF)], minlength=6)
+    seen = np.bincount(_character_classes()[codes], minlength=6)
     lengths = np.fromiter(map(len, words), np.int64, n)
     lines = text.split("\n")
     shares = np.array([
