@@ -17,6 +17,11 @@ from roadpulse.session import new_work_dir
 # A-Z to a-z and nothing else, on UTF-8 bytes.
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
+# Every ASCII character but letters and digits to a space, A-Z to a-z; the rest stays.
+_WORD_BYTES = bytes(
+    b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256)
+).translate(LOWER)
+
 # Text handled at once by a task, so that Python lists of its words stay small.
 CHUNK_BYTES = 4_000_000
 
@@ -70,6 +75,12 @@ def utf8(column: pa.Array) -> list[bytes]:
     return column.fill_null("").cast(pa.binary()).to_pylist()
 
 
+def words(text: bytes) -> list[bytes]:
+    """The words of a UTF-8 text with A-Z lower-cased: runs of ASCII letters, digits
+    and any characters beyond ASCII."""
+    return text.translate(_WORD_BYTES).split()
+
+
 def runs(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """``flat[s:s+n]`` for every start and length, joined end to end."""
     ends = np.cumsum(lengths)

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.llm import byte_bpe, exact_copies, language_model, neighbours, packing, quality, secrets, simhash, unigram, warc, wavelet
+from roadpulse.llm import (
+    byte_bpe, exact_copies, fingerprints, language_model, lexical_search, neighbours, packing,
+    quality, resampling, secrets, simhash, unigram, warc, wavelet,
+)
 from roadpulse.llm.common import stored
 from roadpulse.session import new_work_dir
 from roadpulse.sources.tables import table_path
@@ -107,3 +110,34 @@ def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
         F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score",
     )
+
+
+def documents_for_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    items = _table(spark, tables_dir, "benchmark").withColumnRenamed("item_id", "query_id")
+    found = lexical_search.search(_table(spark, tables_dir, "documents"), items, count=10)
+    return found.withColumnRenamed("query_id", "item_id")
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fingerprint of every document, beside that of the same text with its last
+    quarter taken from the next document."""
+    rows = fingerprints.fingerprint_with_next(_table(spark, tables_dir, "documents"))
+    chars, moved = F.length("text"), F.floor(F.length("text") / 4).cast("int")
+    edited = F.concat(F.col("text").substr(F.lit(1), chars - moved), F.col("next_text").substr(F.lit(1), moved))
+    rows = rows.select("doc_id", "tree", "next_tree", chars.cast("long").alias("n_chars"), edited.alias("edited"))
+    rows = rows.withColumn("edited_tree", fingerprints.merkle_tree(F.col("edited")))
+    held = {name: fingerprints.phrases(F.col(name)) for name in ("tree", "edited_tree", "next_tree")}
+    return rows.select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+        fingerprints.fingerprint(F.col("tree")).alias("fingerprint"),
+        fingerprints.fingerprint(F.col("edited_tree")).alias("edited_fingerprint"),
+        fingerprints.likeness(held["tree"], held["edited_tree"]).alias("near_edited"),
+        fingerprints.likeness(held["tree"], held["next_tree"]).alias("near_next"),
+        fingerprints.first_difference(F.col("tree"), F.col("edited_tree")).alias("first_edit"),
+    )
+
+
+def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draw a tenth of the longer documents, preferring those that read like the benchmark."""
+    return resampling.resample(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
