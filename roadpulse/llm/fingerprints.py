@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from roadpulse.llm.common import stored, texts
 from roadpulse.operators.joins import join_dimension
 
-_SECTION_END = r"(?<=\n\n)"
-_PARAGRAPH_END = r"(?<=\n)"
-_PHRASE_END = r"(?<=[^\p{L}\p{N}\s][ \t])"
+# Each part but the last ends right behind one of these.
+_SECTION_END = r"(?<=\n\n)(?!\z)"
+_PARAGRAPH_END = r"(?<=\n)(?!\z)"
+_PHRASE_END = r"(?<=[^\p{L}\p{N}\s][ \t])(?!\z)"
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
