@@ -13,6 +13,8 @@ the message as corrupt, so one bad value never hides the rest of the reading.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,8 +36,9 @@ def message_text(value: Column | str) -> Column:
     return F.try_validate_utf8(as_column(value).cast("string"))
 
 
-# Stands behind the message in the array that is parsed.
-_END_MARK = "end of message"
+# Stands behind the message in the array that is parsed.  It is drawn anew in every
+# process, so no sender can close the array early and supply the mark itself.
+_END_MARK = uuid.uuid4().hex
 
 
 def parse_document(text: Column | str) -> Column:

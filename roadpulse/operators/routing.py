@@ -12,6 +12,8 @@ reads that column, so the JSON text is not parsed again per field.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -91,10 +93,16 @@ def split_routable(messages: DataFrame) -> DataFrame:
     )
 
 
-def _emit_when(condition: Column, *columns: Column) -> Column:
-    # One row when the condition holds, none otherwise: a flatMap, which keeps
-    # the optimizer from copying the parse into a filter below the projection.
-    return F.explode(F.when(condition, F.array(F.struct(*columns))))
+def _rows_where(parsed: DataFrame, condition: Column, columns: Sequence[Column]) -> DataFrame:
+    """``columns`` of the messages that meet ``condition``.
+
+    One row when the condition holds, none otherwise: a generator (Spark's
+    flatMap), which keeps the optimizer from copying the parse into a filter
+    below the projection.  The columns are computed before it, in a projection,
+    where Spark shares repeated sub-expressions; inside a generator it does not.
+    """
+    computed = parsed.select(*columns, condition.alias("_keep"))
+    return computed.withColumn("_keep", F.explode(F.when(F.col("_keep"), F.array("_keep")))).drop("_keep")
 
 
 def accepted_and_rejected(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -108,24 +116,13 @@ def accepted_and_rejected(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     parsed = _parsed(messages)
     doc, text = F.col(_DOC), F.col(_TEXT)
     reason = RF.routing_reason(doc)
-    accepted = parsed.select(
-        _emit_when(
-            reason.isNull(),
-            *[F.col(c) for c in COORDINATES],
-            RF.event_date(RF.event_time_text(doc)).alias("date"),
-            RF.zone_text(doc).alias("zone"),
-            RF.one_line(text).alias("line"),
-        ).alias("_a")
-    ).select("_a.*")
-    rejected = parsed.select(
-        _emit_when(
-            reason.isNotNull(),
-            *[F.col(c) for c in COORDINATES],
-            F.col("arrival_time"),
-            reason.alias("reason"),
-            F.col("value"),
-        ).alias("_q")
-    ).select("_q.*")
+    coordinates = [F.col(c) for c in COORDINATES]
+    keys = [RF.event_date(RF.event_time_text(doc)).alias("date"), RF.zone_text(doc).alias("zone")]
+    accepted = _rows_where(
+        parsed, reason.isNull(), [*coordinates, *keys, RF.one_line(text).alias("line")]
+    )
+    kept_as_sent = [F.col("arrival_time"), reason.alias("reason"), F.col("value")]
+    rejected = _rows_where(parsed, reason.isNotNull(), [*coordinates, *kept_as_sent])
     return accepted, rejected
 
 
@@ -134,20 +131,13 @@ def accepted_readings(messages: DataFrame) -> DataFrame:
 
     Keeps the broker columns of the input next to the eight fields, so streams
     and batches share one definition of what counts.
-
-    The decoded reading is emitted through a generator (Spark's flatMap): one
-    row for a routable message, none otherwise.  A plain filter on the routing
-    outcome would be pushed below the projection by the optimizer, which then
-    parses every message once for the filter and again for the fields.
     """
     parsed = _parsed(messages)
     doc = F.col(_DOC)
     reading, _ = RF.decoded_fields(doc)
     routable = RF.routing_reason(doc).isNull()
-    emitted = F.explode(F.when(routable, F.array(reading)))
-    return parsed.select(*messages.columns, emitted.alias("_r")).select(
-        *messages.columns, *[F.col(f"_r.{f}").alias(f) for f in READING_FIELDS]
-    )
+    fields = [reading.getField(f).alias(f) for f in READING_FIELDS]
+    return _rows_where(parsed, routable, [*map(F.col, messages.columns), *fields])
 
 
 def hourly_kpis_from_messages(messages: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ past days and a rerun on the same input gives the same outputs:
   congestion to Parquet and JSON.
 - :func:`refresh_days` - the daily tables for chosen days only, replacing just
   those date partitions.
+- :func:`refresh_sql_since` - the same inside the SQL tables themselves, for the
+  days that new landings touched.
 
 Each job scans the readings once: it aggregates sums and counts at the finest
 grain it needs, cuts the lineage of that small result into the shared
@@ -33,6 +35,7 @@ from pyspark.sql import functions as F
 
 from roadpulse import functions as RF
 from roadpulse.operators import means as M
+from roadpulse.operators import trusted as TD
 from roadpulse.operators.readings import run_time
 from roadpulse.plans import readings as PR
 from roadpulse.plans.readings import READINGS_SQL, REPORT_RUN_TIME, SPEED_MEAN_SQL
@@ -115,10 +118,13 @@ class DailyTargets:
     parquet_root: str | None = None
 
     @staticmethod
-    def sql_tables(database: str | None = None, url: str | None = None, properties=None):
+    def sql_tables(
+        database: str | None = None, url: str | None = None, properties=None, by_day: bool = False
+    ):
+        """The three serving tables; ``by_day`` lets single days be replaced."""
         tables = {}
         for name in _DAILY_COLUMNS:
-            t = SQL.SqlTable(name, url, dict(properties or {}))
+            t = SQL.SqlTable(name, url, dict(properties or {}), "event_date" if by_day else None)
             tables[name] = t.in_database(database) if database else t
         return DailyTargets(sql=tables)
 
@@ -140,6 +146,15 @@ def refresh_daily(spark: SparkSession, readings: DataFrame, targets: DailyTarget
     return True
 
 
+def _sums_of_days(spark: SparkSession, raw_root: str, dates: list[str]) -> DataFrame:
+    """:func:`daily_sums` of some days, reading nothing but their folders."""
+    # A reading lands under its event date, so the folder gives the day.
+    readings = RAW.scan_landed(spark, raw_root, dates).withColumn(
+        "event_date", F.col("landed_date").cast("date")
+    )
+    return _settle(spark, M.measure_sums(readings, list(DAILY_KEYS)))
+
+
 def refresh_days(
     spark: SparkSession,
     raw_root: str,
@@ -159,11 +174,7 @@ def refresh_days(
     serving them costs little and no reading of another day is read again.
     """
     wanted = sorted(set(dates))
-    # A reading lands under its event date, so the folder gives the day.
-    readings = RAW.scan_landed(spark, raw_root, wanted).withColumn(
-        "event_date", F.col("landed_date").cast("date")
-    )
-    sums = _settle(spark, M.measure_sums(readings, list(DAILY_KEYS)))
+    sums = _sums_of_days(spark, raw_root, wanted)
     present = sorted(str(r.event_date) for r in sums.select("event_date").distinct().collect())
     for name, table in daily_tables(sums).items():
         path = f"{parquet_root}/{name}"
@@ -199,6 +210,25 @@ def refresh_landed_since(
     return refresh_days(spark, raw_root, dates, parquet_root, sql)
 
 
+def refresh_sql_since(
+    spark: SparkSession, raw_root: str, since, tables: dict[str, SQL.SqlTable]
+) -> list[str]:
+    """Bring the three SQL serving tables up to date with the readings landed at or
+    after ``since``; returns the days recomputed.
+
+    Only the date folders that received files since then are read, and only
+    those days are replaced in the tables (see :func:`sql_tables.replace_days`),
+    so an hourly run costs as much as the days it touches, however long the
+    history.  A run that stopped midway, or that overlaps the previous one, can
+    be repeated with the same ``since``.
+    """
+    dates = RAW.dates_landed_since(spark, raw_root, since)
+    if dates:
+        for name, table in daily_tables(_sums_of_days(spark, raw_root, dates)).items():
+            SQL.replace_days(table, tables[name])
+    return dates
+
+
 def _stored_daily_tables(spark: SparkSession, parquet_root: str) -> dict[str, DataFrame]:
     """The date-partitioned daily datasets, by table name, with the columns of
     :func:`daily_tables`."""
@@ -295,6 +325,19 @@ def read_processed_summary(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# --- trusted readings -----------------------------------------------------------------
+
+
+def build_trusted_readings(
+    spark: SparkSession, readings: DataFrame, roads: DataFrame, root: str
+) -> None:
+    """Replace ``root/clean``, the distinct readings with the road list's attributes,
+    and ``root/set_aside``, the readings that could not be cleaned, with their reasons."""
+    judged = TD.judge_readings(readings, roads)
+    FS.write_parquet(TD.clean_readings(judged), f"{root}/clean")
+    FS.write_parquet(TD.set_aside_readings(judged), f"{root}/set_aside")
+
+
 # --- reports that run a job into a fresh folder and read its outputs back -------------
 
 
@@ -330,6 +373,14 @@ def hourly_kpi_job(
     return spark.read.schema(KPI_SCHEMA).parquet(targets.kpi_parquet)
 
 
+def build_clean_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the trusted table of readings in a fresh folder; return it."""
+    work = new_work_dir(spark, "trusted_readings")
+    roads = T.road_segments(spark, tables_dir)
+    build_trusted_readings(spark, T.landed_readings(spark, tables_dir), roads, work)
+    return spark.read.parquet(f"{work}/clean")
+
+
 def processed_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the processed-summary job into a fresh folder; return its rows."""
     work = new_work_dir(spark, "processed_summary_job")
@@ -403,6 +454,19 @@ UNION ALL
 SELECT 'overall_congestion', NULL, AVG(occupancy_rate) FROM landed_readings
 """
 
+BUILD_CLEAN_READINGS_SQL = READINGS_SQL + """
+, listed AS (
+  SELECT upper(trim(road_id, ' ')) AS road_id, any_value(road_type) AS road_type, any_value(zone) AS zone
+  FROM road_segments GROUP BY 1
+  HAVING COUNT(DISTINCT {'t': road_type, 'z': zone}) = 1
+)
+SELECT r.sensor_id, l.road_id, l.road_type, l.zone, r.vehicle_count, r.average_speed,
+       r.occupancy_rate, r.event_ts AS event_time, COUNT(*) AS copies
+FROM readings r JOIN listed l ON upper(trim(r.road_id, ' ')) = l.road_id
+WHERE r.event_ts IS NOT NULL
+GROUP BY ALL
+"""
+
 HOURLY_KPI_JOB_SQL = PR.HOURLY_ZONE_KPIS_SQL
 REPLACE_SQL_TABLE_SQL = PR.DAILY_ZONE_VOLUME_SQL
 WRITE_PARQUET_TABLE_SQL = PR.ZONE_VOLUME_SQL

@@ -17,17 +17,21 @@ watermark are ignored.
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
 from roadpulse import functions as RF
 from roadpulse.operators import means as M
 from roadpulse.operators import routing as RT
-from roadpulse.schema import ALL_ZONES
+from roadpulse.operators.readings import run_time
+from roadpulse.schema import ALL_ZONES, KPI_KEY, KPI_SCHEMA, MESSAGE_SCHEMA
+from roadpulse.session import ensure_rdd_checkpoint_dir
+from roadpulse.sources import sql_tables as SQL
 from roadpulse.sources.files import read_or_empty
 
 BATCH_ID = "batch_id"
@@ -208,3 +212,64 @@ def overall_occupancy(current_sums: DataFrame) -> DataFrame:
     return current_sums.agg(F.max(M.mean_column(M.OCCUPANCY)).alias("avg_occupancy_rate")).select(
         "avg_occupancy_rate", F.lit(ALL_ZONES).alias("zone")
     )
+
+
+# --- a serving table of finished zone-hour means ---------------------------------------
+
+SERVING_DAY = "event_date"
+SERVING_SCHEMA = StructType([*KPI_SCHEMA.fields, StructField(SERVING_DAY, DateType())])
+
+
+def serving_table(name: str, url: str | None = None, properties: dict | None = None) -> SQL.SqlTable:
+    """A SQL table for :func:`publish_hourly_kpis`, stored by day."""
+    return SQL.SqlTable(name, url, dict(properties or {}), SERVING_DAY)
+
+
+def publish_hourly_kpis(
+    spark: SparkSession,
+    changelog: str,
+    table: SQL.SqlTable,
+    progress: str,
+    at: _dt.datetime | None = None,
+    snapshots: str | None = None,
+) -> int:
+    """Bring a serving table of zone-hour means up to date with the changelog of
+    :func:`hourly_kpi_sums`; returns how many rows changed.
+
+    Only days with a zone-hour that changed since the last publishing are
+    computed and replaced.  A row whose means changed is stamped with this run's
+    time; every other row keeps its values and its time.  ``progress`` is a
+    folder that notes the last batch published: it is written after the table,
+    so a run that stops midway is made up for by the next one, and publishing
+    without new messages changes nothing.  Whole days are computed from the
+    changelog, never from the table, so a day lost in a crash comes back.
+    """
+    schema = hourly_kpi_sums(spark.createDataFrame([], MESSAGE_SCHEMA)).schema
+    SQL.ensure_table(spark, table, SERVING_SCHEMA)
+    rows = _current_rows(spark, changelog, schema, snapshots)
+    upto = rows.agg(F.max(BATCH_ID).alias("m")).first()["m"]
+    published = latest_snapshot(spark, progress)
+    if upto is None or upto == published:
+        return 0
+    day = F.to_date("event_hour").alias(SERVING_DAY)
+    recent = rows.where(F.col(BATCH_ID) > (-1 if published is None else published))
+    touched = recent.select(day).distinct()
+    current = hourly_kpis(_latest_per_key(rows.where(F.col(BATCH_ID) <= upto), schema, KPI_KEY))
+    current = current.select("*", day).join(touched, SERVING_DAY, "left_semi")
+    stored = SQL.read_table(spark, table).join(touched, SERVING_DAY, "left_semi")
+
+    new, old = current.alias("new"), stored.alias("old")
+    same = F.lit(True)
+    for mean in M.MEAN_NAMES.values():
+        same = same & F.col(f"new.{mean}").eqNullSafe(F.col(f"old.{mean}"))
+    keys = [F.col(f"new.{k}").eqNullSafe(F.col(f"old.{k}")) for k in KPI_KEY]
+    stamp = F.lit(run_time(at)).cast("timestamp")
+    kept = F.when(same, F.col("old.processing_time"))
+    merged = new.join(old, keys, "left").select(
+        "new.*", F.coalesce(kept, stamp).alias("processing_time"), kept.isNull().alias("changed")
+    )
+    ensure_rdd_checkpoint_dir(spark)
+    merged = merged.checkpoint(eager=True)
+    SQL.replace_days(merged.drop("changed"), table)
+    spark.range(1).write.mode("overwrite").parquet(f"{progress}/{SNAPSHOT_UPTO}={upto}")
+    return merged.where("changed").count()

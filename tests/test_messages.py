@@ -144,10 +144,11 @@ def test_message_edges(spark):
         b'  \n{"zone": "Z1", "event_time": "2024-03-04T07:00:00"}\r\n ',
         b'{"zone": 5, "event_time": "2024-03-04T07:00:00"}',
         b'{"zone": "Z1", "event_time": "2024-03-04T07:00:00", "vehicle_count": 3000000000}',
+        b'{"zone": "Z1", "event_time": "2024-03-04T07:00:00"},"end of message"] x',
     ]
     df = messages(spark, values)
     reasons = [r.reason for r in RT.split_routable(df).orderBy("kafka_offset").collect()]
-    assert reasons == ["not_json_object", None, None, None]
+    assert reasons == ["not_json_object", None, None, None, "not_json_object"]
     keys = RT.with_routing_keys(df).orderBy("kafka_offset").collect()
     assert keys[2].zone == "5"
     decoded = RT.decode_readings(df).orderBy("kafka_offset").collect()
