@@ -166,7 +166,7 @@ def test_edits_are_measured_and_located(spark):
     assert [round(r.near, 3) for r in rows] == [1, round(24 / 26, 3), 0, 1]
     assert [tuple(r["at"]) for r in rows] == [(0, 0), (2, 2), (1, 1), (0, 0)]
     assert [r.ours == r.theirs for r in rows] == [True, False, False, True]
-    assert rows[0].ours.split(":")[1].count("/") == 1 and rows[0].ours.count(".") == 3
+    assert rows[0].ours.split(":")[1].count("/") == 1 and rows[0].ours.count(".") == 4
 
 
 def test_fingerprints_of_small_tables(spark):
