@@ -46,6 +46,8 @@ _SUMS = {
 
 READINGS = "readings"
 
+# Partial-sum columns of the count: (sum, count of known counts).
+VOLUME_SUMS = _SUMS[VOLUME]
 # Partial-sum columns of the speed: (exact sum, count of known speeds).
 SPEED_SUMS = _SUMS[SPEED]
 # Partial-sum columns of the occupancy: (sum, count of known occupancies).
