@@ -10,10 +10,17 @@ Run with ``spark-submit roadpulse/cli.py <job> [options]`` or
 - ``refresh-days``: recompute chosen days of date-partitioned daily tables.
 - ``refresh-recent``: recompute the days that received readings landed since
   a given time, e.g. the start of the previous run.
+- ``refresh-sql``: bring the SQL serving tables up to date with recent landings.
 - ``compact``: rewrite the raw layer into a new root with few files per folder.
+- ``compact-days``: gather the small files of chosen days in place.
+- ``clean-readings``: build the trusted table of readings.
+- ``recover-rejected``: land quarantined messages whose zone the road list knows.
+- ``archive-kpis``: move superseded rows of the SQL KPI history into files.
 - ``live-means``: keep zone-hour, daily or all-history means current from the
   topic, written to a changelog folder.
 - ``snapshot-means``: snapshot a changelog so reading it stays cheap.
+- ``publish-kpis``: bring a SQL serving table of zone-hour means up to date with a
+  changelog, changing only rows whose means changed.
 - ``publish-means``: replace a serving table or Parquet dataset with the current
   means of a changelog.
 - ``report``: run one report over the raw layer (optionally only some days)
@@ -32,12 +39,12 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from roadpulse.operators import means, quality, roads, trends
-from roadpulse.plans import jobs
+from roadpulse.operators import congestion, means, quality, roads, speeds, trends
+from roadpulse.plans import history, jobs
 from roadpulse.session import RECOMMENDED_CONF
-from roadpulse.sources import files, raw_layer, sql_tables, topic
+from roadpulse.sources import compaction, files, raw_layer, sql_tables, topic
 from roadpulse.schema import MESSAGE_SCHEMA, ROAD_SCHEMA
-from roadpulse.streaming import ingest, live_means
+from roadpulse.streaming import ingest, live_means, recovery
 
 # Continuously updated means: how to sum messages, the key of the result, and
 # how to finish the means.
@@ -74,6 +81,10 @@ READING_REPORTS = {
     "sensor-silent-days": trends.sensor_silent_days,
     "peak-congestion-hour": trends.peak_congestion_hour,
     "slowest-roads-per-day": trends.slowest_roads_per_day,
+    "congestion-spells": congestion.congestion_spells,
+    "daily-speed-summaries": speeds.daily_speed_summaries,
+    "lasting-speed-changes": speeds.lasting_speed_changes,
+    "sensors-and-peers": speeds.sensors_and_peers,
 }
 
 # Reports that also read the road list.
@@ -168,6 +179,42 @@ def main(argv: list[str] | None = None) -> int:
     target.add_argument("--table", help="SQL table to replace")
     _add_sql_options(p)
 
+    p = jobs_parser.add_parser("publish-kpis", help="serve zone-hour means, changed rows only")
+    p.add_argument("--changelog", required=True)
+    p.add_argument("--snapshots")
+    p.add_argument("--table", required=True, help="SQL table to keep current")
+    p.add_argument("--progress", required=True, help="folder that notes what is published")
+    p.add_argument("--at", help="run time, ISO-8601; default now")
+    _add_sql_options(p)
+
+    p = jobs_parser.add_parser("refresh-sql", help="refresh the daily SQL tables by day")
+    p.add_argument("--raw", required=True)
+    p.add_argument("--since", required=True, help="landing time, ISO-8601 with offset")
+    p.add_argument("--database", help="database of the serving tables")
+    _add_sql_options(p)
+
+    p = jobs_parser.add_parser("compact-days", help="gather the files of some days in place")
+    p.add_argument("--raw", required=True)
+    p.add_argument("--staging", required=True, help="folder for the copies that make it safe")
+    p.add_argument("--max-lines-per-file", type=int, default=1_000_000)
+    p.add_argument("dates", nargs="*", help="event dates, YYYY-MM-DD")
+
+    p = jobs_parser.add_parser("clean-readings", help="build the trusted table of readings")
+    p.add_argument("--raw", required=True)
+    p.add_argument("--roads", required=True, help="the road list as Parquet")
+    p.add_argument("--out", required=True, help="folder for clean and set_aside")
+
+    p = jobs_parser.add_parser("recover-rejected", help="land messages whose zone is listed")
+    p.add_argument("--quarantine", required=True)
+    p.add_argument("--recovered", required=True, help="folder that notes recovered messages")
+    p.add_argument("--roads", required=True, help="the road list as Parquet")
+    p.add_argument("--raw", required=True)
+
+    p = jobs_parser.add_parser("archive-kpis", help="move superseded KPI rows into files")
+    p.add_argument("--table", default="traffic_kpis")
+    p.add_argument("--archive", required=True)
+    _add_sql_options(p)
+
     p = jobs_parser.add_parser("compact")
     p.add_argument("--raw", required=True)
     p.add_argument("--target", required=True)
@@ -239,6 +286,47 @@ def main(argv: list[str] | None = None) -> int:
         print(f"refreshed {len(present)} days: {' '.join(present)}")
         return 0
 
+    if args.job == "publish-kpis":
+        table = live_means.serving_table(args.table, *_jdbc(args))
+        changed = live_means.publish_hourly_kpis(
+            spark, args.changelog, table, args.progress, _run_time(args.at), args.snapshots
+        )
+        print(f"{changed} zone-hours changed")
+        return 0
+
+    if args.job == "refresh-sql":
+        tables = jobs.DailyTargets.sql_tables(args.database, *_jdbc(args), by_day=True).sql
+        days = jobs.refresh_sql_since(spark, args.raw, _run_time(args.since), tables)
+        print(f"refreshed {len(days)} days: {' '.join(days)}")
+        return 0
+
+    if args.job == "compact-days":
+        days = compaction.compact_days(
+            spark, args.raw, args.dates, args.max_lines_per_file, args.staging
+        )
+        print(f"compacted {len(days)} days: {' '.join(days)}")
+        return 0
+
+    if args.job in ("clean-readings", "recover-rejected"):
+        road_list = spark.read.schema(ROAD_SCHEMA).parquet(args.roads)
+        if args.job == "clean-readings":
+            jobs.build_trusted_readings(
+                spark, raw_layer.scan_raw_typed(spark, args.raw), road_list, args.out
+            )
+        else:
+            landed = recovery.recover_rejected(
+                spark, args.quarantine, args.recovered, road_list, args.raw
+            )
+            print(f"recovered {landed} messages")
+        return 0
+
+    if args.job == "archive-kpis":
+        moved = history.archive_superseded(
+            spark, sql_tables.SqlTable(args.table, *_jdbc(args)), args.archive
+        )
+        print(f"archived {moved} rows")
+        return 0
+
     if args.job == "compact":
         raw_layer.compact_raw(spark, args.raw, args.target, args.max_lines_per_file, args.dates)
         return 0

@@ -116,7 +116,8 @@ def backtest_forecast(hourly: DataFrame, days: int = FORECAST_DAYS) -> DataFrame
     times, so callers store them first.
     """
     hourly = hourly.where(F.col("event_hour").isNotNull() & (F.col(_KNOWN) > 0))
-    last = hourly.agg(F.max(F.to_date("event_hour")).alias("d")).first()["d"] or _dt.date.min + _dt.timedelta(days)
+    last = hourly.agg(F.max(F.to_date("event_hour")).alias("d")).first()["d"]
+    last = last or _dt.date(1970, 1, 1)  # without hours any day will do
     first = last - _dt.timedelta(days=days - 1)
     measured = hourly.where(F.to_date("event_hour") >= F.lit(first)).select(
         "zone", "event_hour", M.mean_column(M.OCCUPANCY).alias("avg_occupancy_rate")

@@ -13,7 +13,7 @@ ordering a null field sorts first, so ``max`` prefers known values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.schema import KPI_KEY, KPI_SCHEMA
@@ -87,6 +87,15 @@ def latest_kpi_snapshot(history: DataFrame) -> DataFrame:
     return _latest_row(history, rank)
 
 
+def split_superseded(history: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(current, superseded)`` rows: superseded ones have a row of the same zone-hour from
+    a later run.  A zone-hour has one row per run, so its window stays small."""
+    latest = F.max("processing_time").over(Window.partitionBy(*KPI_KEY))
+    rows = history.withColumn("_latest", latest)
+    old = F.col("processing_time") < F.col("_latest")
+    return rows.where(~old).drop("_latest"), rows.where(old).drop("_latest")
+
+
 def upsert_kpis(table: DataFrame, fresh: DataFrame) -> DataFrame:
     """Merge ``fresh`` zone-hour rows into a serving ``table`` keyed by zone-hour.
 

@@ -90,6 +90,37 @@ def dedup_history(spark: SparkSession, path: str) -> DataFrame:
     return report
 
 
+def archive_superseded(spark: SparkSession, table: SQL.SqlTable, archive: str) -> int:
+    """Move the rows that later runs replaced out of the SQL history into files; returns
+    how many were moved.
+
+    A row is superseded when its zone-hour has a row of a later run.  Equal rows
+    become one.  The rows go to ``archive/rows`` first; the others are copied to
+    ``archive/kept`` and then replace the table.  A run that stops anywhere loses
+    no row: the next one reads that copy beside the table, and archives nothing
+    twice.  Copies of finished runs may be deleted at any time.
+    """
+    staged, done = (FS.last_run(spark, f"{archive}/{marks}") for marks in ("staged", "done"))
+    history = SQL.read_table(spark, table).select(*KPI_SCHEMA.fieldNames())
+    if staged > done:
+        copy = FS.read_or_empty(spark, f"{archive}/kept/run={staged}", KPI_SCHEMA)
+        history = history.union(copy)
+    kept, superseded = H.split_superseded(history.distinct())
+    run = staged + 1
+    moved = f"{archive}/rows/run={run}"
+    superseded.subtract(read_archive(spark, archive)).write.mode("overwrite").parquet(moved)
+    kept.write.mode("overwrite").parquet(f"{archive}/kept/run={run}")
+    FS.mark_run(spark, f"{archive}/staged", run)
+    SQL.replace_table(FS.read_or_empty(spark, f"{archive}/kept/run={run}", KPI_SCHEMA), table)
+    FS.mark_run(spark, f"{archive}/done", run)
+    return FS.read_or_empty(spark, moved, KPI_SCHEMA).count()
+
+
+def read_archive(spark: SparkSession, archive: str) -> DataFrame:
+    """The rows that :func:`archive_superseded` has moved so far."""
+    return FS.read_or_empty(spark, f"{archive}/rows", KPI_SCHEMA).select(*KPI_SCHEMA.fieldNames())
+
+
 def append_run(readings: DataFrame, table: SQL.SqlTable, at: _dt.datetime) -> DataFrame:
     """Append one run's zone-hour KPIs, stamped ``at``, to the SQL table."""
     kpis = M.hourly_zone_kpis(readings, at)

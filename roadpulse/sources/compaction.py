@@ -14,24 +14,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from roadpulse.sources.files import read_or_empty
+from roadpulse.sources.files import last_run, mark_run, read_or_empty
 from roadpulse.sources.raw_layer import BATCH
 
 _LINE_SCHEMA = StructType([StructField(c, StringType()) for c in ("value", "date", "zone", BATCH)])
-_RUN_SCHEMA = StructType([StructField("run", IntegerType())])
 _STAGED_SCHEMA = StructType(
     [*_LINE_SCHEMA.fields, StructField("part", IntegerType()), StructField("place", LongType())]
 )
 
 
-def _last_run(spark: SparkSession, marks: str) -> int:
-    return read_or_empty(spark, marks, _RUN_SCHEMA).agg(F.coalesce(F.max("run"), F.lit(0))).first()[0]
-
-
-def _mark(spark: SparkSession, marks: str, run: int) -> None:
-    spark.range(1).write.mode("overwrite").parquet(f"{marks}/run={run}")
-
-
 def _batch_name(run: int) -> str:
     return f"compacted-{run}"
 
@@ -72,7 +63,7 @@ def compact_days(
     there since.  No ingest may land into these dates while their folders are
     replaced.  Staged copies of finished runs may be deleted at any time.
     """
-    staged, done = _last_run(spark, f"{staging}/staged"), _last_run(spark, f"{staging}/done")
+    staged, done = last_run(spark, f"{staging}/staged"), last_run(spark, f"{staging}/done")
     dates = set(dates)
     held = None
     if staged > done:
@@ -91,11 +82,11 @@ def compact_days(
     run = staged + 1
     lines = lines.withColumn("part", F.spark_partition_id()).withColumn("place", F.monotonically_increasing_id())
     lines.write.mode("overwrite").partitionBy("date").parquet(f"{staging}/lines/run={run}")
-    _mark(spark, f"{staging}/staged", run)
+    mark_run(spark, f"{staging}/staged", run)
     copies = read_or_empty(spark, f"{staging}/lines/run={run}", _STAGED_SCHEMA)
     for date in wanted:
         _replace_day(copies.where(F.col("date") == date), f"{root}/date={date}", run, max_lines_per_file)
-    _mark(spark, f"{staging}/done", run)
+    mark_run(spark, f"{staging}/done", run)
     return wanted
 
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from roadpulse.session import new_work_dir
 
@@ -24,6 +25,20 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
         return spark.createDataFrame([], schema)
 
 
+_RUN_SCHEMA = StructType([StructField("run", IntegerType())])
+
+
+def last_run(spark: SparkSession, marks: str) -> int:
+    """The highest run marked under ``marks``, or 0."""
+    found = read_or_empty(spark, marks, _RUN_SCHEMA)
+    return found.agg(F.coalesce(F.max("run"), F.lit(0)).alias("run")).first()["run"]
+
+
+def mark_run(spark: SparkSession, marks: str, run: int) -> None:
+    """Note under ``marks`` that a run got this far."""
+    spark.range(1).write.mode("overwrite").parquet(f"{marks}/run={run}")
+
+
 def write_parquet(df: DataFrame, path: str) -> None:
     """Replace an unpartitioned Parquet dataset at ``path``."""
     df.write.mode("overwrite").parquet(path)
