@@ -1,10 +1,11 @@
 """Web archives (WARC 1.1): written in parallel, read back in splits of any size.
 
-A record starts with ``WARC/1.``, but so may a line inside a page.  Reading
-therefore verifies the chain of records: each task lists, for every place in its
-split that looks like a record, where the record after it would start; pointer
-jumping from the start of each file then keeps only the places that a chain of
-whole records reaches.  A page that contains an archive is not torn apart.
+Each record is compressed as a gzip member of its own, the usual form of such
+archives.  A member starts with three fixed bytes, but so may anything inside
+another one.  Reading therefore verifies the chain of records: each task lists, for
+every place in its split that looks like a record, where the record after it would
+start; pointer jumping from the start of each file then keeps only the places that a
+chain of whole records reaches.  An archive inside a payload is not torn apart.
 """
 
 from __future__ import annotations
@@ -14,19 +15,26 @@ import hashlib
 import re
 import urllib.parse
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.fs
 from pyspark import TaskContext
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.llm.common import ship_package, stored
+from roadpulse.sources.files import path_missing
 
 SPLIT_BYTES = 8_000_000
-_HEADER_BYTES = 1 << 16
-_MAGIC = b"WARC/1."
+# Splits read by one task.
+SPLITS_PER_TASK = 4
+_PART_BYTES = 1 << 20  # of a long record that are inflated at once
+_GZIP = 31  # zlib's number for a gzip member
+_MAGIC = b"\x1f\x8b\x08"
+_RECORD_START = b"WARC/1."
 _LENGTH = re.compile(rb"\r\nContent-Length: *(\d+)\r\n", re.IGNORECASE)
 _URI_SAFE = "".join(chr(c) for c in range(33, 127))
 
@@ -38,11 +46,13 @@ RECORD_SCHEMA = (
 
 def page_roles(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
     """(page_id, digest hex, bytes, response_id): of pages with the same payload of at
-    least ``min_bytes``, response_id is the largest page_id; smaller ones stand alone."""
+    least ``min_bytes``, response_id is the largest page_id; smaller ones stand alone.
+    Rows repeated under one page_id are one page: of different ones, that with the
+    greatest digest."""
     html = F.coalesce(F.col("html"), F.lit("")).cast("binary")
-    digests = pages.where("page_id IS NOT NULL").select(
-        "page_id", F.sha1(html).alias("digest"), F.octet_length(html).cast("long").alias("bytes")
-    )
+    payload = F.struct(F.sha1(html).alias("digest"), F.octet_length(html).cast("long").alias("bytes"))
+    digests = pages.where("page_id IS NOT NULL").groupBy("page_id").agg(F.max(payload).alias("payload"))
+    digests = digests.select("page_id", "payload.*")
     groups = digests.groupBy("digest", "bytes").agg(F.max("page_id").alias("response_id"))
     return digests.join(groups, ["digest", "bytes"]).withColumn(
         "response_id", F.when(F.col("bytes") >= min_bytes, F.col("response_id")).otherwise(F.col("page_id"))
@@ -69,12 +79,17 @@ def record(page_id: int, url: str | None, html: bytes, digest: str, size: int, r
     return "\r\n".join(lines).encode() + block + b"\r\n\r\n"
 
 
+def member(data: bytes) -> bytes:
+    """A record as a gzip member."""
+    return zlib.compress(data, wbits=_GZIP)
+
+
 def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0) -> DataFrame:
     """Write one record per page into archives in ``folder``; returns (file, records).
 
-    ``pages`` needs ``page_id`` (unique), ``url`` and ``html``; other columns are not
-    read.  A null html is an empty payload, a null url is left out of the header.
-    An empty table writes no archive.
+    ``pages`` needs ``page_id``, ``url`` and ``html``; other columns are not read.  A
+    null html is an empty payload, a null url is left out of the header.  Rows
+    repeated under one page_id become one record.  An empty table writes no archive.
     """
     ship_package(pages.sparkSession)
 
@@ -84,59 +99,59 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0) -> DataFra
             return
         files, path = pyarrow.fs.FileSystem.from_uri(folder)
         files.create_dir(path, recursive=True)
-        name, count = f"pages-{TaskContext.get().partitionId():07d}.warc", 0
+        name, count = f"pages-{TaskContext.get().partitionId():07d}.warc.gz", 0
         unfinished = f"{path}/_{name}.{uuid.uuid4().hex}"
         with files.open_output_stream(unfinished) as out:
             while first is not None:
                 for row in zip(*(c.to_pylist() for c in first.columns), strict=True):
-                    out.write(record(*row))
+                    out.write(member(record(*row)))
                     count += 1
                 first = next(batches, None)
         files.move(unfinished, f"{path}/{name}")
         yield pa.RecordBatch.from_pydict({"file": [name], "records": [count]})
 
-    html = F.when(
-        F.col("page_id") == F.col("response_id"), F.coalesce(F.col("html"), F.lit("")).cast("binary")
-    ).otherwise(F.lit(b""))
+    payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
+    html = F.when(F.col("page_id") == F.col("response_id"), payload).otherwise(F.lit(b"")).alias("html")
     rows = pages.select("page_id", "url", "html").join(page_roles(pages, min_bytes), "page_id")
+    rows = rows.where(F.sha1(payload) == F.col("digest")).dropDuplicates(["page_id"])
     rows = rows.select("page_id", "url", html, "digest", "bytes", "response_id")
     return stored(rows.mapInArrow(write, "file string, records long"), "archives")
 
 
 class _Reader:
-    """Parts of a file that may reach past the part read first."""
+    """A part of a file, and the records that start in it and may reach past it."""
 
     def __init__(self, path: str, start: int, stop: int):
         files, path = pyarrow.fs.FileSystem.from_uri(path)
         self.file, self.start = files.open_input_file(path), start
         self.size = self.file.size()
-        self.data = self._read(start, stop + _HEADER_BYTES)
+        # A member's first bytes may lie across the end of the part.
+        self.data = self._read(start, stop + len(_MAGIC) - 1)
 
     def _read(self, start: int, stop: int) -> bytes:
         self.file.seek(start)
         return self.file.read(max(0, min(stop, self.size) - start))
 
-    def part(self, start: int, stop: int) -> bytes:
-        if stop - self.start <= len(self.data):
-            return self.data[start - self.start : stop - self.start]
-        return self._read(start, stop)
-
-    def header(self, place: int) -> tuple[bytes, int, int] | None:
-        """Header, block start and next record's start, if a whole record fits here."""
-        wanted = _HEADER_BYTES
-        while True:
-            head = self.part(place, min(place + wanted, self.size))
-            end = head.find(b"\r\n\r\n")
-            if end >= 0 or place + wanted >= self.size:
-                break
-            wanted *= 4
-        if end < 0 or not head.startswith(_MAGIC) or not (length := _LENGTH.search(head, 0, end + 2)):
-            return None
-        block = place + end + 4
-        after = block + int(length[1]) + 4
-        if after > self.size:
-            return None
-        return head[:end], block, after
+    def _part(self, start: int, stop: int) -> bytes:
+        held = self.data[start - self.start : stop - self.start]
+        return held or self._read(start, stop)
+
+    def record(self, place: int, keep: bool = True) -> tuple[bytes, int] | None:
+        """The record at ``place`` and where the next one starts, if a whole one is here.
+        Without ``keep`` only the record's first bytes are returned."""
+        inflate, at, wanted, parts = zlib.decompressobj(wbits=_GZIP), place, 4096, []
+        while not inflate.eof:
+            part = self._part(at, at + wanted)
+            try:
+                out = inflate.decompress(part)
+            except zlib.error:
+                return None
+            if keep or sum(map(len, parts)) < len(_RECORD_START):
+                parts.append(out)
+            if not part or not b"".join(parts[:9]).startswith(_RECORD_START[: sum(map(len, parts))]):
+                return None
+            at, wanted = at + len(part), min(2 * wanted, _PART_BYTES)
+        return b"".join(parts), at - len(inflate.unused_data)
 
 
 def _field(header: bytes, name: bytes) -> str | None:
@@ -153,9 +168,9 @@ def _candidates(path: str, start: int, stop: int) -> list[tuple[int, int]]:
     chain of records from there leaves the split.  Chains that break are left out."""
     reader = _Reader(path, start, stop)
     after, at = {}, reader.data.find(_MAGIC)
-    while 0 <= at < stop - start:
-        if found := reader.header(start + at):
-            after[start + at] = found[2]
+    while at >= 0:
+        if found := reader.record(start + at, keep=False):
+            after[start + at] = found[1]
         at = reader.data.find(_MAGIC, at + 1)
     exits: dict[int, int] = {}
     for place in sorted(after, reverse=True):
@@ -170,9 +185,9 @@ def _candidates(path: str, start: int, stop: int) -> list[tuple[int, int]]:
 def _records(path: str, place: int, stop: int) -> Iterator[tuple]:
     """The records from ``place`` up to the first that starts at ``stop`` or later."""
     reader = _Reader(path, place, stop)
-    while place < min(stop, reader.size) and (found := reader.header(place)):
-        header, block, after = found
-        http, _, payload = reader.part(block, after - 4).partition(b"\r\n\r\n")
+    while place < min(stop, reader.size) and (found := reader.record(place)):
+        header, _, block = found[0].partition(b"\r\n\r\n")
+        http, _, payload = block[:-4].partition(b"\r\n\r\n")
         size = int(_LENGTH.search(http + b"\r\n")[1])
         kind = _field(header, b"WARC-Type")
         digest = _field(header, b"WARC-Payload-Digest").removeprefix("sha1:")
@@ -183,7 +198,7 @@ def _records(path: str, place: int, stop: int) -> Iterator[tuple]:
             path, place, _page(_field(header, b"WARC-Record-ID")), _field(header, b"WARC-Target-URI"),
             kind, _page(_field(header, b"WARC-Refers-To")), payload if kind == "response" else None, size, digest,
         )
-        place = after
+        place = found[1]
 
 
 def _reachable(jumps: DataFrame) -> DataFrame:
@@ -211,15 +226,23 @@ def read_archives(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYT
     """Every record of the archives in ``folder``, payloads checked against digests.
 
     Only records that a chain of whole records connects to the start of their file
-    are returned; a truncated last record is not.
+    are returned; a truncated last record is not.  A folder without archives, or
+    none at all, gives no rows.
     """
     ship_package(spark)
-    found = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc").load(folder)
+    try:
+        found = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(folder)
+    except AnalysisException as error:
+        if not path_missing(error):
+            raise
+        found = spark.createDataFrame([], "path string, length long")
     files = found.select(F.col("path").alias("file"), F.col("length").alias("bytes")).where("bytes > 0")
     splits = files.select(
         "file", F.explode(F.expr(f"sequence(0L, bytes - 1, {split_bytes}L)")).alias("start")
     )
-    splits = stored(splits.repartition("file", "start"), "splits")
+    splits = stored(splits, "splits")
+    # By number: Spark would merge the few bytes of these rows into a single task.
+    tasks = -(-splits.count() // SPLITS_PER_TASK) or 1
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -252,9 +275,9 @@ def read_archives(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYT
                 if held:
                     yield rows(held)
 
-    candidates = stored(splits.mapInArrow(scan, "file string, place long, exit long"), "candidates")
+    candidates = stored(splits.repartition(tasks).mapInArrow(scan, "file string, place long, exit long"), "candidates")
     targets = candidates.select("file", F.col("exit").alias("place")).distinct()
     jumps = candidates.join(targets, ["file", "place"], "left_semi").union(candidates.where("place = 0"))
     entries = _reachable(stored(jumps, "jumps"))
     entries = entries.join(files, "file").where("place < bytes").select("file", "place")
-    return entries.repartition("file", "place").mapInArrow(read, RECORD_SCHEMA)
+    return entries.repartition(tasks).mapInArrow(read, RECORD_SCHEMA)

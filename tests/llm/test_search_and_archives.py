@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import zlib
 
 import numpy as np
 
@@ -65,6 +66,41 @@ def test_archives_survive_records_inside_payloads(spark, tmp_path):
             assert rows[i].payload == (payload if largest[payload] == i else None)
 
 
+def test_members_inside_payloads_are_no_records(spark, tmp_path):
+    def record(page, payload):
+        return warc.record(page, "u", payload, hashlib.sha1(payload).hexdigest(), len(payload), page)
+
+    def as_it_is(data):
+        """A gzip member that holds its data uncompressed."""
+        return zlib.compress(data, 0, wbits=31)
+
+    noise = np.random.default_rng(3).bytes(3000)
+    inner = b"".join(warc.member(record(100 + i, noise[i:])) for i in range(5))
+    assert inner in as_it_is(record(1, inner))
+    folder = tmp_path / "archive"
+    folder.mkdir()
+    whole = b"".join(as_it_is(record(i, inner)) for i in (1, 2, 3))
+    (folder / "a.warc.gz").write_bytes(whole + as_it_is(record(4, inner))[:-9])
+    for split in (700, 1_000_000):
+        rows = warc.read_archives(spark, str(folder), split).collect()
+        assert sorted((r.page_id, r.payload == inner) for r in rows) == [(1, True), (2, True), (3, True)]
+
+
+def test_archives_of_odd_tables(spark, tmp_path):
+    table = spark.createDataFrame([(1, "u", "ab")] * 3 + [(2, None, "ab"), (None, "u", "x")], "page_id long, url string, html string")
+    warc.write_archives(table.where("page_id > 5"), str(tmp_path / "none"))
+    assert warc.read_archives(spark, str(tmp_path / "none")).collect() == []
+    warc.write_archives(table, str(tmp_path / "some"))
+    rows = warc.read_archives(spark, str(tmp_path / "some")).collect()
+    assert sorted((r.page_id, r.record_type, r.refers_to) for r in rows) == [(1, "revisit", 2), (2, "response", None)]
+
+
+def test_reading_tasks_grow_with_the_splits(spark, tmp_path):
+    table = spark.createDataFrame([(i, "u", f"page {i}") for i in range(300)], "page_id long, url string, html string")
+    warc.write_archives(table.coalesce(1), str(tmp_path / "pages"))
+    assert warc.read_archives(spark, str(tmp_path / "pages"), 2000).rdd.getNumPartitions() > 8
+
+
 def test_small_payloads_are_not_revisited(spark):
     table = spark.createDataFrame([(1, "u", "ab"), (2, "u", "ab"), (3, "u", "abc"), (4, "u", "abc")], "page_id long, url string, html string")
     roles = {r.page_id: r.response_id for r in warc.page_roles(table, min_bytes=3).collect()}
