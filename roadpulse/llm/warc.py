@@ -99,21 +99,24 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0) -> DataFra
             return
         files, path = pyarrow.fs.FileSystem.from_uri(folder)
         files.create_dir(path, recursive=True)
-        name, count = f"pages-{TaskContext.get().partitionId():07d}.warc.gz", 0
+        written: set[int] = set()
+        name = f"pages-{TaskContext.get().partitionId():07d}.warc.gz"
         unfinished = f"{path}/_{name}.{uuid.uuid4().hex}"
         with files.open_output_stream(unfinished) as out:
             while first is not None:
                 for row in zip(*(c.to_pylist() for c in first.columns), strict=True):
-                    out.write(member(record(*row)))
-                    count += 1
+                    if row[0] not in written:
+                        out.write(member(record(*row)))
+                        written.add(row[0])
                 first = next(batches, None)
         files.move(unfinished, f"{path}/{name}")
-        yield pa.RecordBatch.from_pydict({"file": [name], "records": [count]})
+        yield pa.RecordBatch.from_pydict({"file": [name], "records": [len(written)]})
 
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     html = F.when(F.col("page_id") == F.col("response_id"), payload).otherwise(F.lit(b"")).alias("html")
-    rows = pages.select("page_id", "url", "html").join(page_roles(pages, min_bytes), "page_id")
-    rows = rows.where(F.sha1(payload) == F.col("digest")).dropDuplicates(["page_id"])
+    # Rows of one page_id meet in one task, which writes the first of them.
+    rows = pages.select("page_id", "url", "html").repartition("page_id")
+    rows = rows.join(page_roles(pages, min_bytes), "page_id").where(F.sha1(payload) == F.col("digest"))
     rows = rows.select("page_id", "url", html, "digest", "bytes", "response_id")
     return stored(rows.mapInArrow(write, "file string, records long"), "archives")
 
@@ -165,7 +168,7 @@ def _page(urn: str | None) -> int | None:
 
 def _candidates(path: str, start: int, stop: int) -> list[tuple[int, int]]:
     """(place, exit): the places of a split that look like records, and where the
-    chain of records from there leaves the split.  Chains that break are left out."""
+    chain of records from there leaves the split, or breaks off."""
     reader = _Reader(path, start, stop)
     after, at = {}, reader.data.find(_MAGIC)
     while at >= 0:
@@ -174,11 +177,7 @@ def _candidates(path: str, start: int, stop: int) -> list[tuple[int, int]]:
         at = reader.data.find(_MAGIC, at + 1)
     exits: dict[int, int] = {}
     for place in sorted(after, reverse=True):
-        leaves = after[place] if after[place] >= stop else exits.get(after[place])
-        if leaves is not None:
-            exits[place] = leaves
-        elif after[place] == reader.size:
-            exits[place] = reader.size
+        exits[place] = exits.get(after[place], after[place])
     return list(exits.items())
 
 
