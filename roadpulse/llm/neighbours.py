@@ -163,9 +163,10 @@ def nearest_neighbours(
     no part.  A query does not find the row with its own vec_id.  Returns query_id,
     rank from 1, vec_id and score: the cosine of the original vectors in double
     precision, ties to the smaller vec_id.  Without vectors or queries there are no rows.
+    Rows repeated under one vec_id are one row: of different vectors, any one of them.
     """
-    index = build_index(stored(usable(vectors), "usable"), count, shard_vectors)
-    asked = stored(usable(queries), "asked")
+    index = build_index(stored(usable(vectors).dropDuplicates(["vec_id"]), "usable"), count, shard_vectors)
+    asked = stored(usable(queries).dropDuplicates(["vec_id"]), "asked")
     blocks = max(1, -(-asked.count() // QUERY_BLOCK))
     shards = [r.shard for r in index.select("shard").collect()]
 

@@ -13,8 +13,9 @@ words are worked out by Viterbi.
 
 from __future__ import annotations
 
+import bisect
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -222,11 +223,36 @@ def _name_length(word: str) -> int:
     return found.end() if found else 0
 
 
+class _Covered:
+    """The places that some spans cover, looked up without walking all of them."""
+
+    def __init__(self, spans: Iterable[tuple[int, int]]):
+        self._starts: list[int] = []
+        self._ends: list[int] = []
+        for start, end in sorted(spans):
+            if self._ends and start <= self._ends[-1]:
+                self._ends[-1] = max(self._ends[-1], end)
+            else:
+                self._starts.append(start)
+                self._ends.append(end)
+
+    def within(self, start: int, end: int) -> Iterator[tuple[int, int]]:
+        """The covered stretches that overlap ``[start, end)``, in order."""
+        i = bisect.bisect_right(self._ends, start)
+        while i < len(self._starts) and self._starts[i] < end:
+            yield self._starts[i], self._ends[i]
+            i += 1
+
+    def touches(self, start: int, end: int) -> bool:
+        return next(self.within(start, end), None) is not None
+
+
 def examples(text: str) -> Iterator[tuple[bool, list[str], list[int], int, int]]:
     """Training windows of a text: (secret, words, tags, words and odd words of the file)."""
     spans = pattern_spans(text)
     places = [(True, value, end) for _, _, end, value in spans[:3]]
-    harmless = (m for m in _DIGIT.finditer(text) if not any(s <= m.start() < e for s, _, e, _ in spans))
+    matched, values = _Covered((s, e) for s, _, e, _ in spans), _Covered((v, e) for _, _, e, v in spans)
+    harmless = (m for m in _DIGIT.finditer(text) if not matched.touches(m.start(), m.start() + 1))
     if (m := next(harmless, None)) is not None:
         places.append((False, m.start(), m.end()))
     if not places:
@@ -236,7 +262,7 @@ def examples(text: str) -> Iterator[tuple[bool, list[str], list[int], int, int]]
     for secret, start, end in places:
         words, tags = [], []
         for m in _WORD.finditer(text, max(0, start - _AROUND), min(len(text), end + _AROUND)):
-            inside = any(v < m.end() and m.start() < e for _, _, e, v in spans)
+            inside = values.touches(*m.span())
             tags.append(OUTSIDE if not inside else INSIDE if tags and tags[-1] != OUTSIDE else BEGIN)
             words.append(m[0])
         yield secret, words[1:-1] if len(words) > 3 else words, tags[1:-1] if len(words) > 3 else tags, len(all_words), odd
@@ -343,12 +369,11 @@ def all_spans(text: str, tagger: Tagger | None) -> list[tuple[int, int, int]]:
     Where a pattern covers a part of a tagged span, the rest is a span of its own, unless
     it is nothing but marks."""
     spans = [(start, kind, end) for start, kind, end, _ in pattern_spans(text)]
-    rest = []
+    matched, rest = _Covered((s, e) for s, _, e in spans), []
     for start, end in tagger.spans(text) if tagger else []:
-        for s, _, e in spans:
-            if s < end and start < e:
-                rest.append((start, s))
-                start = e
+        for s, e in matched.within(start, end):
+            rest.append((start, s))
+            start = e
         rest.append((start, end))
     tagged = [(s, len(KINDS) - 1, e) for s, e in rest if any(map(str.isalnum, text[s:e]))]
     return sorted(spans + tagged)

@@ -37,6 +37,13 @@ def test_neighbours_of_odd_vectors(spark):
     assert len(found) == 50
 
 
+def test_repeated_vectors_take_one_rank(spark):
+    rows = [(0, [1.0, 0.0]), (1, [1.0, 0.1]), (1, [1.0, 0.1]), (2, [0.0, 1.0]), (0, [1.0, 0.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, table.where("vec_id = 0")).collect()
+    assert sorted((r.rank, r.vec_id) for r in found) == [(1, 1), (2, 2)]
+
+
 def test_neighbours_when_there_are_few(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 1.0])], "vec_id long, embedding array<double>")
     rows = neighbours.nearest_neighbours(table, table).collect()
