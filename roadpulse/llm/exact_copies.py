@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +22,9 @@ from roadpulse.llm.common import chunks, ship_package, stored, texts, utf8
 WHITE_SPACE = b" \t\n\v\f\r"
 SALTS = 32
 
-_LOCAL_SCHEMA = "doc_id long, digest binary, chars long, local_id long, content binary, copies long"
+_LOCAL_SCHEMA = (
+    "doc_id long, row long, digest binary, chars long, local_row long, content binary, copies long"
+)
 
 
 def sha256(content: bytes) -> bytes:
@@ -35,60 +38,61 @@ def exact_groups(
 
     Texts are equal when the same after deleting ASCII white space; null counts
     as empty.  The copy with the most code points stays, then the smallest
-    doc_id.  Returns doc_id, keep_id, group_size, kept and digest.  ``docs``
-    needs ``doc_id`` (unique) and ``text``; other columns are not read.  An
-    empty table gives no rows.  ``digest`` only spreads and sorts the contents:
+    doc_id.  Returns doc_id, keep_id, group_size, kept and digest, one row for
+    each of ``docs``, which needs ``doc_id`` and ``text``; other columns are not
+    read.  Rows that repeat a doc_id are copies like any others: each counts, and
+    just one row of a group is kept.  An empty table gives no rows.  ``digest`` only spreads and sorts the contents:
     texts that share one but differ are told apart.
     """
     ship_package(docs.sparkSession)
 
     def merge_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = TaskContext.get().partitionId() << 40  # number of the next row, unlike any other
         for batch in batches:
             for rows in chunks(batch):
                 ids = rows.column("doc_id").to_pylist()
+                numbers = range(first, first := first + len(ids))
                 chars = pc.utf8_length(rows.column("text").fill_null("")).to_pylist()
                 contents = [t.translate(None, WHITE_SPACE) for t in utf8(rows.column("text"))]
-                best: dict[bytes, tuple[int, int]] = {}
+                best: dict[bytes, tuple[int, int, int]] = {}
                 copies: dict[bytes, int] = {}
-                for doc_id, n, content in zip(ids, chars, contents, strict=True):
-                    mine = (-n, doc_id)
+                for doc_id, row, n, content in zip(ids, numbers, chars, contents, strict=True):
+                    mine = (-n, doc_id, row)
                     best[content] = min(best.get(content, mine), mine)
                     copies[content] = copies.get(content, 0) + 1
                 digests = {c: digest(c) for c in best}
-                won = [best[c][1] == i for i, c in zip(ids, contents, strict=True)]
+                won = [best[c][2] == row for row, c in zip(numbers, contents, strict=True)]
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(ids, pa.int64()),
+                        pa.array(numbers, pa.int64()),
                         pa.array([digests[c] for c in contents], pa.binary()),
                         pa.array(chars, pa.int64()),
-                        pa.array([best[c][1] for c in contents], pa.int64()),
+                        pa.array([best[c][2] for c in contents], pa.int64()),
                         pa.array([c if w else None for c, w in zip(contents, won, strict=True)], pa.binary()),
                         pa.array([copies[c] if w else None for c, w in zip(contents, won, strict=True)], pa.int64()),
                     ],
-                    names=["doc_id", "digest", "chars", "local_id", "content", "copies"],
+                    names=["doc_id", "row", "digest", "chars", "local_row", "content", "copies"],
                 )
 
-    def winner(column: str, *keys: str) -> list[Column]:
-        group = Window.partitionBy(*keys).orderBy(F.desc("chars"), column)
+    def winner(*keys: str) -> list[Column]:
+        """The row and doc_id of the copy that stays, and the number of copies."""
+        group = Window.partitionBy(*keys).orderBy(F.desc("chars"), "doc_id", "row")
         group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return [F.first(column).over(group), F.sum("copies").over(group)]
+        return [F.first("row").over(group), F.first("doc_id").over(group), F.sum("copies").over(group)]
 
     local = stored(texts(docs).mapInArrow(merge_batch, _LOCAL_SCHEMA), "copies")
-    salted = local.where("content IS NOT NULL").select(
-        "local_id", "digest", "content", "chars", "copies",
-        F.pmod(F.hash("local_id"), F.lit(salts)).alias("salt"),
-    )
-    salt_id, copies = winner("local_id", "digest", "salt", "content")
+    salted = local.where("content IS NOT NULL").withColumn("salt", F.pmod(F.hash("row"), F.lit(salts)))
+    salt_row, _, copies = winner("digest", "salt", "content")
     salted = salted.select(
-        "local_id", "digest", "chars", salt_id.alias("salt_id"), copies.alias("copies"),
-        F.when(F.col("local_id") == F.col("salt_id"), F.col("content")).alias("content"),
-    )
+        "row", "doc_id", "digest", "chars", "content", salt_row.alias("salt_row"), copies.alias("copies")
+    ).withColumn("content", F.when(F.col("row") == F.col("salt_row"), F.col("content")))
     salted = stored(salted, "salted-copies")
-    keep_id, size = winner("salt_id", "digest", "content")
+    keep_row, keep_id, size = winner("digest", "content")
     groups = salted.where("content IS NOT NULL").select(
-        "salt_id", keep_id.alias("keep_id"), size.alias("group_size")
+        "salt_row", keep_row.alias("keep_row"), keep_id.alias("keep_id"), size.alias("group_size")
     )
-    locals_ = salted.select("local_id", "salt_id").join(groups, "salt_id").drop("salt_id")
-    return local.select("doc_id", "digest", "local_id").join(locals_, "local_id").select(
-        "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "digest"
+    locals_ = salted.select(F.col("row").alias("local_row"), "salt_row").join(groups, "salt_row").drop("salt_row")
+    return local.select("doc_id", "row", "digest", "local_row").join(locals_, "local_row").select(
+        "doc_id", "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept"), "digest"
     )

@@ -29,6 +29,13 @@ def test_exact_groups_compare_content_even_where_digests_clash(spark, digest):
             assert rows[i].kept == (i == min(members)[1])
 
 
+def test_one_of_repeated_rows_is_kept(spark):
+    once = documents(spark, ["same text", "other", "same  text"])
+    rows = exact_copies.exact_groups(once.union(once).union(once.where("doc_id = 0")), salts=2).collect()
+    assert sorted((r.doc_id, r.keep_id, r.group_size) for r in rows) == [(0, 2, 5)] * 3 + [(1, 1, 2)] * 2 + [(2, 2, 5)] * 2
+    assert sorted(r.doc_id for r in rows if r.kept) == [1, 2]
+
+
 def slow_fingerprint(text, shingle=3):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]+", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[i : i + shingle]) for i in range(max(1, len(words) - shingle + 1))] if words else []
