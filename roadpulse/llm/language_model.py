@@ -35,7 +35,7 @@ from roadpulse.llm.common import LOWER, chunks, ship_package, stored, texts, utf
 SWEEPS = 4
 CONCENTRATION = 1.0
 PART_BYTES = 32_000_000  # training text whose pairs one part of the model holds
-_HELD_TOKENS = 3_000_000
+_HELD_TOKENS = 2_400_000
 _END = b"\n"  # no word holds white space
 # Within a part, this much of a pair's hash tells it from others: of a hundred million
 # pairs never seen in training, about one is taken for a pair that was.
@@ -484,8 +484,15 @@ def score(docs: DataFrame, model: Model, model_words: DataFrame) -> DataFrame:
         def flush() -> Iterator[pa.RecordBatch]:
             ids, sizes, hashes = _joined(held)
             words, index, word_cuts = _dealt(hashes, model.parts)
-            pairs, _, pair_cuts = _dealt(_pairs(hashes, np.roll(hashes, 1)), model.parts)
-            out = [(block % model.parts, -1, _packed((ids, _small(sizes), words, _small(index))))]
+            pairs = np.unique(_pairs(hashes, np.roll(hashes, 1)))
+            owners = (pairs >> np.uint64(32)) % np.uint64(model.parts)
+            pairs = pairs[np.argsort(owners, kind="stable")]
+            pair_cuts = np.concatenate([[0], np.cumsum(np.bincount(owners.astype(np.int64), minlength=model.parts))])
+            # Frequent words get small numbers, which take less room.
+            common = np.argsort(-np.bincount(index, minlength=len(words)), kind="stable")
+            rank = np.empty(len(words), np.uint32)
+            rank[common] = np.arange(len(words))
+            out = [(block % model.parts, -1, _packed((ids, _small(sizes), _small(common), _small(rank[index]))))]
             for part in np.flatnonzero(np.diff(word_cuts) + np.diff(pair_cuts)):
                 # The low bits of the hashes need not ascend as the hashes do.
                 asked = np.sort(pairs[pair_cuts[part] : pair_cuts[part + 1]] & _PAIR_BITS)
@@ -516,14 +523,16 @@ def score(docs: DataFrame, model: Model, model_words: DataFrame) -> DataFrame:
                 continue
             words, pairs = _unpacked(data.as_py())
             at, pair_at = part.places(part.words, words), part.places(part.pairs, pairs)
-            out.append(_packed(tuple(_small(v[i]) for values, i in ((part.values, at), (part.pair_values, pair_at)) for v in values)))
+            values = [_small(v[i]) for column, i in ((part.values, at), (part.pair_values, pair_at)) for v in column]
+            out.append(_packed((words, *values)))
         return pa.table({
             "block": asked.column("block"), "source": asked.column("source"), "data": pa.array(out, pa.binary()),
         })
 
     def total(table: pa.Table) -> pa.Table:
-        (ids, sizes, words, index), *told = _loaded(table)
-        *values, pair_counts, pair_tables = _joined(told)
+        (ids, sizes, common, rank), *told = _loaded(table)
+        words, *values, pair_counts, pair_tables = _joined(told)
+        index = common[rank]
         counts, customers, *states = (v.astype(np.int64) for v in values)
         before, samples = np.roll(index, 1), len(model.sweeps)
         pairs, pair, cuts = _dealt(_pairs(words[index], words[before]), model.parts)
