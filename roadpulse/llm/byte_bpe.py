@@ -75,7 +75,9 @@ class TextEncoder:
         self._lengths = np.zeros(0, np.int64)
 
     def _encoded(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+        # The same ids as from ``encode``, without the places of tokens in the text.
+        found = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(found[0].ids, np.uint32)
 
     def _learn(self) -> None:
         """Encode the new pieces, end to end in one text, and note where each lies."""

@@ -50,9 +50,9 @@ class WaveletMatrix:
         for level in range(bits):
             ones = (rest & rest.dtype.type(1 << (bits - 1 - level))) != 0
             planes.append(np.packbits(ones, bitorder="little"))
-            low = rest[~ones]
+            low = rest.compress(~ones)
             zeros[level] = len(low)
-            rest = np.concatenate([low, rest[ones]])
+            rest = np.concatenate([low, rest.compress(ones)])
         return cls(len(ids), zeros, planes)
 
     def tokens(self) -> np.ndarray:
@@ -62,8 +62,8 @@ class WaveletMatrix:
         for level in range(len(self.planes) - 1, -1, -1):
             ones = self._bits(level).view(bool)
             before = np.empty_like(values)
-            before[~ones] = values[: self.zeros[level]]
-            before[ones] = values[self.zeros[level] :] | kind(1 << self._shift(level))
+            before[np.flatnonzero(~ones)] = values[: self.zeros[level]]
+            before[np.flatnonzero(ones)] = values[self.zeros[level] :] | kind(1 << self._shift(level))
             values = before
         return values.astype(np.uint32)
 
