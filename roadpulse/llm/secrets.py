@@ -72,7 +72,7 @@ def word_features(word: str) -> list[str]:
     form = "upper" if core.isupper() else "lower" if core.islower() else "both" if letters else "none"
     features = [
         f"mixed {mixed} {min(len(core) // 4, 6)}", f"form {form} {mixed}", f"rest {min(rest, 3)}",
-        f"digits {round(4 * digits / max(len(core), 1))}", f"turns {min(len(re.findall('[0-9][A-Za-z]', core)), 4)}",
+        f"digits {round(4 * digits / max(len(core), 1))} {mixed}", f"turns {min(len(re.findall('[0-9][A-Za-z]', core)), 4)}",
     ]
     if name:
         features += ["assigned", f"name {name.lower()[:20]}"]
@@ -248,24 +248,34 @@ class _Covered:
 
 
 def examples(text: str) -> Iterator[tuple[bool, list[str], list[int], int, int]]:
-    """Training windows of a text: (secret, words, tags, words and odd words of the file)."""
+    """Training windows of a text: (secret, words, tags, words and odd words of the file).
+
+    One for every secret, and one for every number that lies beyond the last such window."""
     spans = pattern_spans(text)
-    places = [(True, value, end) for _, _, end, value in spans[:3]]
+    places = [(True, value, end) for _, _, end, value in spans]
     matched, values = _Covered((s, e) for s, _, e, _ in spans), _Covered((v, e) for _, _, e, v in spans)
-    harmless = (m for m in _DIGIT.finditer(text) if not matched.touches(m.start(), m.start() + 1))
-    if (m := next(harmless, None)) is not None:
-        places.append((False, m.start(), m.end()))
+    shown = 0
+    for m in _DIGIT.finditer(text):
+        if m.start() >= shown and not matched.touches(m.start(), m.start() + 1):
+            places.append((False, m.start(), m.end()))
+            shown = m.end() + _AROUND
     if not places:
         return
     all_words = _split(text)
     odd = sum(map(is_odd, all_words))
     for secret, start, end in places:
+        first, last = max(0, start - _AROUND), min(len(text), end + _AROUND)
         words, tags = [], []
-        for m in _WORD.finditer(text, max(0, start - _AROUND), min(len(text), end + _AROUND)):
+        for m in _WORD.finditer(text, first, last):
+            # A word beside the place that the window cuts is no whole word.
+            if m.end() <= start and m.start() == first > 0 and _WORD.match(text, first - 1):
+                continue
+            if m.start() >= end and m.end() == last and _WORD.match(text, last):
+                continue
             inside = values.touches(*m.span())
             tags.append(OUTSIDE if not inside else INSIDE if tags and tags[-1] != OUTSIDE else BEGIN)
             words.append(m[0])
-        yield secret, words[1:-1] if len(words) > 3 else words, tags[1:-1] if len(words) > 3 else tags, len(all_words), odd
+        yield secret, words, tags, len(all_words), odd
 
 
 def training_examples(docs: DataFrame) -> list[tuple]:
