@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from roadpulse.sources.files import last_run, mark_run, read_or_empty
-from roadpulse.sources.raw_layer import BATCH
+from roadpulse.sources.raw_layer import BATCH, numbered_files, with_places
 
 _LINE_SCHEMA = StructType([StructField(c, StringType()) for c in ("value", "date", "zone", BATCH)])
 _STAGED_SCHEMA = StructType(
@@ -32,24 +32,6 @@ def _lines_of(spark: SparkSession, root: str, dates: list[str]) -> DataFrame:
     return reader.text(f"{root.rstrip('/')}/date={{{','.join(dates)}}}").select(*_LINE_SCHEMA.fieldNames())
 
 
-def _numbered(lines: DataFrame, max_lines: int) -> DataFrame:
-    """Lines with the number of their ``file`` in their folder, every file but the last full.
-
-    Lines are numbered within the task that read them and then shifted by what
-    earlier tasks hold of the folder, so no task needs to see a whole folder.
-    """
-    mine = Window.partitionBy("zone", "part")
-    earlier = Window.partitionBy("zone").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    counts = lines.groupBy("zone", "part").agg(F.count("*").alias("n"))
-    starts = counts.select(
-        F.col("zone").alias("_zone"), F.col("part").alias("_part"),
-        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"),
-    )
-    same = F.col("zone").eqNullSafe(F.col("_zone")) & (F.col("part") == F.col("_part"))
-    number = F.col("start") + F.row_number().over(mine.orderBy("place")) - 1
-    return lines.join(starts, same).withColumn("file", F.floor(number / max_lines))
-
-
 def compact_days(
     spark: SparkSession, root: str, dates: Iterable[str], max_lines_per_file: int, staging: str
 ) -> list[str]:
@@ -80,8 +62,7 @@ def compact_days(
         lines = lines.join(known, ["date", BATCH], "left_anti").unionByName(held)
 
     run = staged + 1
-    lines = lines.withColumn("part", F.spark_partition_id()).withColumn("place", F.monotonically_increasing_id())
-    lines.write.mode("overwrite").partitionBy("date").parquet(f"{staging}/lines/run={run}")
+    with_places(lines).write.mode("overwrite").partitionBy("date").parquet(f"{staging}/lines/run={run}")
     mark_run(spark, f"{staging}/staged", run)
     copies = read_or_empty(spark, f"{staging}/lines/run={run}", _STAGED_SCHEMA)
     for date in wanted:
@@ -91,7 +72,7 @@ def compact_days(
 
 
 def _replace_day(lines: DataFrame, folder: str, run: int, max_lines: int) -> None:
-    rows = _numbered(lines, max_lines).repartition("zone", "file")
+    rows = numbered_files(lines, ["zone"], max_lines).repartition("zone", "file")
     (
         rows.select("value", "zone", F.lit(_batch_name(run)).alias(BATCH))
         .write.mode("overwrite")

@@ -89,6 +89,24 @@ def test_has_readings_never_fails_for_a_missing_or_empty_root(spark, scratch):
     assert RAW.has_readings(spark, f"{scratch}/raw") is True
 
 
+def test_a_hot_folder_is_compacted_by_many_tasks(spark, scratch):
+    lines = spark.range(0, 1000, 1, 7).selectExpr("'2024-03-04' AS date", "'hot' AS zone", "concat('{\"zone\":\"hot\",\"n\":', id, '}') AS line")
+    RAW.land_raw(lines, f"{scratch}/raw")
+    # Spark gives rows as few as these to one task unless told not to.
+    merge = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merge, "false")
+    try:
+        RAW.compact_raw(spark, f"{scratch}/raw", f"{scratch}/capped", max_lines_per_file=90)
+    finally:
+        spark.conf.unset(merge)
+    files = data_files(f"{scratch}/capped/date=2024-03-04/zone=hot")
+    assert len(files) == 12
+    # A file's name starts with the number of the task that wrote it.
+    assert len({os.path.basename(f).split("-")[1] for f in files}) > 3
+    written = spark.read.text(f"{scratch}/capped/date=2024-03-04/zone=hot").select("value")
+    assert _same_rows(written, lines.select("line"))
+
+
 def test_compaction_leaves_one_file_per_folder_or_the_fewest_under_a_cap(spark, scratch):
     src = f"{scratch}/raw"
     for _ in range(3):
