@@ -155,3 +155,10 @@ def test_message_edges(spark):
     assert decoded[2].zone is None and decoded[2].corrupt
     assert decoded[3].vehicle_count is None and decoded[3].corrupt
     assert decoded[1].zone == "Z1" and not decoded[1].corrupt
+
+
+def test_fields_come_from_one_walk_over_the_message(spark):
+    decoded = RT.decode_readings(messages(spark, [json.dumps(GOOD).encode()]))
+    plan = decoded._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 1
+    assert "$[0]" not in plan  # no field is looked up on its own
