@@ -69,7 +69,9 @@ def watermarked_hourly_kpi_sums(messages: DataFrame, lateness: str = "2 hours")
     is more than ``lateness`` behind the latest event time seen.
 
     Watermarks need an instant, so the written wall-clock time is read as UTC
-    for the watermark; the output hour stays the written wall-clock hour.
+    for the watermark; the output hour stays the written wall-clock hour.  Routable
+    messages always have one.  A filter on it would be pushed below the decoding and
+    parse every message again for each part of the expression.
     """
     readings = _readings(messages)
     ts = RF.wall_clock("event_time")
@@ -77,7 +79,7 @@ def watermarked_hourly_kpi_sums(messages: DataFrame, lateness: str = "2 hours")
         "*",
         RF.hour_start(ts).alias("event_hour"),
         F.timestamp_micros(RF.utc_micros(ts)).alias("event_instant"),
-    ).where(F.col("event_instant").isNotNull())
+    )
     windowed = timed.withWatermark("event_instant", lateness)
     return M.measure_sums(
         windowed, ["zone", F.window("event_instant", "1 hour").alias("hour_window"), "event_hour"]
