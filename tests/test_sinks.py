@@ -310,11 +310,12 @@ def test_replacing_in_place_keeps_a_complete_staged_copy(spark, scratch):
     assert not staged.startswith(path)
 
 
-def test_landed_files_are_smaller_than_their_lines(spark, scratch):
+def test_landed_and_compacted_files_are_smaller_than_their_lines(spark, scratch):
     line = '{"sensor_id": "S1", "zone": "Z1", "event_time": "2024-03-04T07:00:00"}'
     rows = spark.range(2000).selectExpr(f"'{line}' AS line", "'2024-03-04' AS date", "'Z1' AS zone")
     RAW.land_raw(rows, f"{scratch}/raw")
-    for root in ("raw",):
+    RAW.compact_raw(spark, f"{scratch}/raw", f"{scratch}/compacted")
+    for root in ("raw", "compacted"):
         stored = sum(os.path.getsize(f) for f in data_files(f"{scratch}/{root}"))
         assert stored < 2000 * len(line) / 4
         assert RAW.read_lines(spark, f"{scratch}/{root}").where(F.col("value") == line).count() == 2000
