@@ -9,18 +9,13 @@ it replaces a day therefore loses nothing, and the next one finishes its work.
 from __future__ import annotations
 
 from collections.abc import Iterable
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from roadpulse.sources.files import last_run, mark_run, read_or_empty
-from roadpulse.sources.raw_layer import BATCH, COMPRESSION, numbered_files, with_places
-
-# Days rewritten at the same time.  Every day is a few short jobs that leave most cores idle.
-DAYS_AT_ONCE = 8
+from roadpulse.sources.raw_layer import BATCH, numbered_files, with_places
 
 _LINE_SCHEMA = StructType([StructField(c, StringType()) for c in ("value", "date", "zone", BATCH)])
 _STAGED_SCHEMA = StructType(
@@ -70,13 +65,8 @@ def compact_days(
     with_places(lines).write.mode("overwrite").partitionBy("date").parquet(f"{staging}/lines/run={run}")
     mark_run(spark, f"{staging}/staged", run)
     copies = read_or_empty(spark, f"{staging}/lines/run={run}", _STAGED_SCHEMA)
-
-    def replace_day(date: str) -> None:
+    for date in wanted:
         _replace_day(copies.where(F.col("date") == date), f"{root}/date={date}", run, max_lines_per_file)
-
-    with ThreadPoolExecutor(DAYS_AT_ONCE) as pool:
-        # Reading the results raises the error of a day that failed.
-        list(pool.map(inheritable_thread_target(spark)(replace_day), wanted))
     mark_run(spark, f"{staging}/done", run)
     return wanted
 
@@ -87,7 +77,6 @@ def _replace_day(lines: DataFrame, folder: str, run: int, max_lines: int) -> Non
         rows.select("value", "zone", F.lit(_batch_name(run)).alias(BATCH))
         .write.mode("overwrite")
         .option("maxRecordsPerFile", max_lines)
-        .option("compression", COMPRESSION)
         .partitionBy("zone", BATCH)
         .text(folder)
     )
