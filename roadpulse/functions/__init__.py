@@ -31,9 +31,11 @@ from roadpulse.functions.messages import (
     encoded_reading,
     event_time_text,
     is_object,
+    line_member,
     message_text,
     one_line,
     parse_document,
+    parse_line,
     routing_reason,
     zone_text,
 )
@@ -55,9 +57,11 @@ __all__ = [
     "hour_start",
     "is_object",
     "is_rush_hour",
+    "line_member",
     "message_text",
     "one_line",
     "parse_document",
+    "parse_line",
     "rounded_speed",
     "routing_reason",
     "exact_speed",

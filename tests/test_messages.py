@@ -7,7 +7,9 @@ import json
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from roadpulse import functions as RF
 from roadpulse.operators import routing as RT
 from roadpulse.schema import MESSAGE_SCHEMA, READING_FIELDS, READING_SCHEMA
 from roadpulse.sources import topic as TOPIC
@@ -162,3 +164,30 @@ def test_fields_come_from_one_walk_over_the_message(spark):
     plan = decoded._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("parseJson") == 1
     assert "$[0]" not in plan  # no field is looked up on its own
+
+
+# JSON values of every kind, and lines that are not one object, made up for the tests.
+ODD_VALUES = [
+    '"a"', '""', '"12"', '"true"', '"[x"', '"NaN"', "5", "-1.50", "3.0", "1e3", "99999999999", "9" * 30,
+    "true", "null", '{"a": 1}', "[1]", '{"a": 1, "a": 2}',
+]
+ODD_LINES = [
+    "", "{}", "[]", "null", "5", '[{"zone": "a"}]', ' \t{"zone": "a"} ', '{"zone": "a"} x', '{"zone": "a"',
+    '{"zone": "a"}{"zone": "b"}', '{"zone": "a"},{"zone": "b"}', '{"zone": "a", "zone": "b"}',
+    "{'zone': 'a'}", '{"zone": NaN}', '{"Zone": "a"}',
+]
+
+
+def test_lines_are_read_like_messages(spark):
+    lines = [json.dumps(GOOD), *ODD_LINES]
+    lines += ["{" + ", ".join(f'"{f}": {v}' for f in READING_FIELDS) + "}" for v in ODD_VALUES]
+    df = spark.createDataFrame([(line,) for line in lines], "value string")
+    parsed = df.select("value", RF.parse_line("value").alias("line"), RF.parse_document("value").alias("doc"))
+    rows = parsed.select(
+        "value",
+        F.struct(*[RF.line_member(F.col("line"), "value", f).alias(f) for f in READING_FIELDS]).alias("fast"),
+        RF.decoded_fields(F.col("doc"))[0].alias("full"),
+    ).collect()
+    assert len(rows) == len(lines)
+    assert [(r.value, r.fast) for r in rows] == [(r.value, r.full) for r in rows]
+    assert rows[0].fast.asDict() == GOOD
