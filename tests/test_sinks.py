@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import gzip
 import os
 import time
 
@@ -319,3 +320,16 @@ def test_landed_and_compacted_files_are_smaller_than_their_lines(spark, scratch)
         stored = sum(os.path.getsize(f) for f in data_files(f"{scratch}/{root}"))
         assert stored < 2000 * len(line) / 4
         assert RAW.read_lines(spark, f"{scratch}/{root}").where(F.col("value") == line).count() == 2000
+
+
+def test_landing_compresses_fast(spark, scratch):
+    rows = spark.range(5000).selectExpr(
+        "concat('{\"sensor_id\": \"S', id * 7919 % 5000, '\", \"average_speed\": ', id * 31 % 977, '}') AS line",
+        "'2024-03-04' AS date", "'Z1' AS zone",
+    )
+    RAW.land_raw(rows.coalesce(1), f"{scratch}/raw")
+    for path in data_files(f"{scratch}/raw"):
+        with open(path, "rb") as f:
+            stored = f.read()
+        assert len(stored) > 1.1 * len(gzip.compress(gzip.decompress(stored), 6))
+    assert RAW.read_lines(spark, f"{scratch}/raw").count() == 5000
