@@ -476,6 +476,7 @@ def score(docs: DataFrame, model: Model, model_words: DataFrame) -> DataFrame:
     ship_package(docs.sparkSession)
     floor = np.log10(model.tokens + model.words + 1)
     names = [x.split()[0] for x in SCORE_SCHEMA.split(", ")]
+    nothing = pa.schema([(n, pa.int64() if n in names[:3] else pa.float64()) for n in names]).empty_table()
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
@@ -484,7 +485,8 @@ def score(docs: DataFrame, model: Model, model_words: DataFrame) -> DataFrame:
         def flush() -> Iterator[pa.RecordBatch]:
             ids, sizes, hashes = _joined(held)
             words, index, word_cuts = _dealt(hashes, model.parts)
-            pairs = np.unique(_pairs(hashes, np.roll(hashes, 1)))
+            pairs = np.sort(_pairs(hashes, np.roll(hashes, 1)))
+            pairs = pairs[np.append(True, pairs[1:] != pairs[:-1])]
             owners = (pairs >> np.uint64(32)) % np.uint64(model.parts)
             pairs = pairs[np.argsort(owners, kind="stable")]
             pair_cuts = np.concatenate([[0], np.cumsum(np.bincount(owners.astype(np.int64), minlength=model.parts))])
@@ -492,15 +494,15 @@ def score(docs: DataFrame, model: Model, model_words: DataFrame) -> DataFrame:
             common = np.argsort(-np.bincount(index, minlength=len(words)), kind="stable")
             rank = np.empty(len(words), np.uint32)
             rank[common] = np.arange(len(words))
-            out = [(block % model.parts, -1, _packed((ids, _small(sizes), _small(common), _small(rank[index]))))]
+            out = [(-1 - block, _packed((ids, _small(sizes), _small(common), _small(rank[index]))))]
             for part in np.flatnonzero(np.diff(word_cuts) + np.diff(pair_cuts)):
                 # The low bits of the hashes need not ascend as the hashes do.
                 asked = np.sort(pairs[pair_cuts[part] : pair_cuts[part + 1]] & _PAIR_BITS)
-                out.append((int(part), int(part), _packed((words[word_cuts[part] : word_cuts[part + 1]], asked))))
-            for part, source, data in out:
+                out.append((int(part), _packed((words[word_cuts[part] : word_cuts[part + 1]], asked))))
+            for part, data in out:
                 yield pa.RecordBatch.from_pydict({
-                    "part": pa.array([part], pa.int64()), "block": pa.array([block], pa.int64()),
-                    "source": pa.array([source], pa.int64()), "data": pa.array([data], pa.binary()),
+                    "part": pa.array([part], pa.int64()), "source": pa.array([-1 - block], pa.int64()),
+                    "data": pa.array([data], pa.binary()),
                 })
 
         size = 0
@@ -516,22 +518,22 @@ def score(docs: DataFrame, model: Model, model_words: DataFrame) -> DataFrame:
             yield from flush()
 
     def answer(model_rows: pa.Table, asked: pa.Table) -> pa.Table:
-        part, out = _Part(model, model_rows), []
-        for source, data in zip(asked.column("source").to_pylist(), asked.column("data"), strict=True):
-            if source < 0:  # a block's documents
-                out.append(data.as_py())
-                continue
+        out, me = [], asked.column("part")[0].as_py() if asked.num_rows else -1
+        if me < 0:  # nobody asks this part, or these are a block's documents
+            return asked.slice(0, 0)
+        part = _Part(model, model_rows)
+        for data in asked.column("data"):
             words, pairs = _unpacked(data.as_py())
             at, pair_at = part.places(part.words, words), part.places(part.pairs, pairs)
             values = [_small(v[i]) for column, i in ((part.values, at), (part.pair_values, pair_at)) for v in column]
             out.append(_packed((words, *values)))
-        return pa.table({
-            "block": asked.column("block"), "source": asked.column("source"), "data": pa.array(out, pa.binary()),
-        })
+        return pa.table({"part": asked.column("source"), "source": asked.column("part"), "data": pa.array(out, pa.binary())})
 
-    def total(table: pa.Table) -> pa.Table:
-        (ids, sizes, common, rank), *told = _loaded(table)
-        words, *values, pair_counts, pair_tables = _joined(told)
+    def total(block: pa.Table, answers: pa.Table) -> pa.Table:
+        if not answers.num_rows:  # what was asked of a part, not a block's documents
+            return nothing
+        ids, sizes, common, rank = _unpacked(block.column("data")[0].as_py())
+        words, *values, pair_counts, pair_tables = _joined(_loaded(answers))
         index = common[rank]
         counts, customers, *states = (v.astype(np.int64) for v in values)
         before, samples = np.roll(index, 1), len(model.sweeps)
@@ -550,6 +552,9 @@ def score(docs: DataFrame, model: Model, model_words: DataFrame) -> DataFrame:
         sums = [np.add.reduceat(x, starts) for x in (known[index], single[index], np.log10(chances))]
         return pa.table([ids, sizes.astype(np.int64), *sums], names=names)
 
-    dealt = texts(docs).mapInArrow(deal, "part long, block long, source long, data binary").groupBy("part")
-    told = model_words.groupBy("part").cogroup(dealt).applyInArrow(answer, "block long, source long, data binary")
-    return told.groupBy("block").applyInArrow(total, SCORE_SCHEMA)
+    # Questions go to the parts of the model.  Each block's documents wait for the answers at a
+    # place of their own, below zero: both steps read the same shuffled rows.
+    rows = "part long, source long, data binary"
+    dealt = texts(docs).mapInArrow(deal, rows).groupBy("part")
+    told = model_words.groupBy("part").cogroup(dealt).applyInArrow(answer, rows)
+    return dealt.cogroup(told.groupBy("part")).applyInArrow(total, SCORE_SCHEMA)
