Number the lines of all days at once (compact_touched_days)

Symptom: Every day to compact was read twice and its lines shuffled and sorted once just to number them.
Evidence: Over 330,000 readings the run had 73 exchanges, 26 windows and 39 sorts, and shuffled 34.4 MB.
Fix: Lines are stored gathered by folder, so a line's number follows from its place; one small table of folder starts, made once, serves all days and is broadcast.
Effect: at 1 GB of input CPU 2126 -> 1697 s, shuffle 3.27 -> 2.60 GB, spill 0.14 -> 0.00 GB, read 5.11 -> 5.15 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 906 -> 503 MB; at 6 GB of input CPU 7112 -> 5418 s, shuffle 19.44 -> 15.47 GB, spill 2.29 -> 0.00 GB, read 30.54 -> 30.80 GB, longest task 28 -> 21 s, peak JVM execution memory of a task 906 -> 604 MB; with hot keys, at 1 GB of input CPU 1931 -> 1957 s, shuffle 3.35 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 5.14 -> 5.18 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 906 -> 503 MB.

@@ -14,13 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
+from roadpulse.session import new_work_dir
 from roadpulse.sources.files import last_run, mark_run, read_or_empty
-from roadpulse.sources.raw_layer import BATCH, numbered_files, with_places
+from roadpulse.sources.raw_layer import BATCH, folder_runs, numbered_files, with_places
 
 _LINE_SCHEMA = StructType([StructField(c, StringType()) for c in ("value", "date", "zone", BATCH)])
 _STAGED_SCHEMA = StructType(
     [*_LINE_SCHEMA.fields, StructField("part", IntegerType()), StructField("place", LongType())]
 )
+_RUNS_SCHEMA = "date string, zone string, part int, shift long"
 
 
 def _batch_name(run: int) -> str:
@@ -62,19 +64,27 @@ def compact_days(
         lines = lines.join(known, ["date", BATCH], "left_anti").unionByName(held)
 
     run = staged + 1
-    with_places(lines).write.mode("overwrite").partitionBy("date").parquet(f"{staging}/lines/run={run}")
+    folder = ["date", "zone"]
+    placed = with_places(lines, folder)
+    placed.write.mode("overwrite").partitionBy("date").parquet(f"{staging}/lines/run={run}")
     mark_run(spark, f"{staging}/staged", run)
     copies = read_or_empty(spark, f"{staging}/lines/run={run}", _STAGED_SCHEMA)
+    # Once stored, their size is known, so Spark joins them without shuffling the lines.
+    stored_runs = new_work_dir(spark, "compact_days")
+    folder_runs(copies, folder).write.partitionBy("date").parquet(stored_runs)
+    runs = spark.read.schema(_RUNS_SCHEMA).parquet(stored_runs)
     for date in wanted:
-        _replace_day(copies.where(F.col("date") == date), f"{root}/date={date}", run, max_lines_per_file)
+        day = F.col("date") == date
+        rows = numbered_files(copies.where(day), runs.where(day), folder, max_lines_per_file)
+        _replace_day(rows, f"{root}/date={date}", run, max_lines_per_file)
     mark_run(spark, f"{staging}/done", run)
     return wanted
 
 
 def _replace_day(lines: DataFrame, folder: str, run: int, max_lines: int) -> None:
-    rows = numbered_files(lines, ["zone"], max_lines).repartition("zone", "file")
     (
-        rows.select("value", "zone", F.lit(_batch_name(run)).alias(BATCH))
+        lines.repartition("zone", "file")
+        .select("value", "zone", F.lit(_batch_name(run)).alias(BATCH))
         .write.mode("overwrite")
         .option("maxRecordsPerFile", max_lines)
         .partitionBy("zone", BATCH)

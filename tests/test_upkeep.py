@@ -196,6 +196,21 @@ def test_compaction_rewrites_only_its_days(spark, scratch):
         assert all(after[k] == n for k, n in before.items() if k[0] != "2025-06-02")
 
 
+def test_lines_of_a_split_folder_fill_their_files(spark, scratch):
+    # (zone, part, first place, lines): Z1 is spread over three parts, as a hot folder is.
+    runs = [("Z1", 0, 0, 7), (None, 0, 7, 5), ("Z1", 1, 100, 4), ("Z2", 1, 104, 10), ("Z1", 3, 300, 12)]
+    rows = [(zone, part, first + n) for zone, part, first, count in runs for n in range(count)]
+    spark.createDataFrame(rows, "zone string, part int, place long").write.parquet(f"{scratch}/placed")
+    placed = spark.read.parquet(f"{scratch}/placed")
+    numbered = RAW.numbered_files(placed, RAW.folder_runs(placed, ["zone"]).checkpoint(), ["zone"], 10)
+    assert Counter((r.zone, r.file) for r in numbered.collect()) == {
+        ("Z1", 0): 10, ("Z1", 1): 10, ("Z1", 2): 3, (None, 0): 5, ("Z2", 0): 10,
+    }
+    # With the runs at hand, the lines are neither shuffled nor sorted to number them.
+    plan = numbered._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan and "Aggregate" not in plan
+
+
 def test_compaction_that_stopped_halfway_loses_nothing(spark, scratch, monkeypatch):
     raw, staging = f"{scratch}/raw", f"{scratch}/staging"
     for part in range(2):
